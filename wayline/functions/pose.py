@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wayline.functions.json import parse_object
 from wayline.schemas import POSE_JSON
 
 
@@ -16,7 +17,7 @@ def parse_pose(text: Column | str) -> Column:
     Integers in double fields become doubles and the literal NaN reads as NaN. Text that is not a JSON
     object gives a struct of NULLs, so the pose still yields a row with NULL fields.
     """
-    return F.from_json(_col(text), POSE_JSON, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    return parse_object(_col(text), POSE_JSON)
 
 
 def pose_fields(parsed: Column | str) -> list[Column]:

@@ -18,14 +18,13 @@ POSE_JSON = T.StructType([
     ])),
 ])
 
-# The payload of one sensor message as JSON; the corrupt-record column flags values that did not fit.
+# The payload of one sensor message as JSON.
 MESSAGE_JSON = T.StructType([
     T.StructField("senderName", T.StringType()),
     T.StructField("location", T.StringType()),
     T.StructField("findTimestamp", T.StringType()),
     T.StructField("odomData", T.ArrayType(T.StringType())),
     T.StructField("wifiData", T.MapType(T.StringType(), T.IntegerType())),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 # Landed sensor messages with their broker coordinates.

@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.json import parse_object
 from wayline.schemas import MESSAGE_JSON, VIEW_JSON, VIEW_TIME_FIELD
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
-
 
 def _text(value: Column) -> Column:
     """Binary payloads as UTF-8 text; invalid UTF-8 gives NULL so it cannot decode."""
@@ -26,11 +25,11 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("topic", "parti
     the last two optional) and the message fields; a missing pose list or scan becomes empty.
     """
     text = _text(F.col("value"))
-    parsed = F.from_json(text, MESSAGE_JSON, JSON_OPTIONS)
+    parsed = parse_object(text, MESSAGE_JSON)
     has_odom = F.get_json_object(text, "$.odomData").isNotNull()
     has_wifi = F.get_json_object(text, "$.wifiData").isNotNull()
     out = records.select(*keep, "timestamp", "value", parsed.alias("m"), has_odom.alias("_ho"), has_wifi.alias("_hw"))
-    ok = (F.col("m").isNotNull() & F.col("m._corrupt").isNull()
+    ok = (F.col("m").isNotNull()
           & F.col("m.senderName").isNotNull() & F.col("m.location").isNotNull() & F.col("m.findTimestamp").isNotNull()
           & (F.col("m.odomData").isNotNull() | ~F.col("_ho"))
           & (F.col("m.wifiData").isNotNull() | ~F.col("_hw")))
@@ -66,7 +65,7 @@ def parse_view(records: DataFrame, view: str, keep: tuple[str, ...] = ()) -> Dat
     becomes ``__time``. Absent fields are NULL.
     """
     schema = VIEW_JSON[view]
-    parsed = F.from_json(F.col("value"), schema, {"allowNonNumericNumbers": "true"})
+    parsed = parse_object(F.col("value"), schema)
     time_text = parsed[VIEW_TIME_FIELD[view]]
     when = F.try_to_timestamp(time_text)
     # A JSON field named like a kept record column (the distance view's "timestamp") is served as __time.
