@@ -36,12 +36,14 @@ def _chunks_in_order(by: Sequence[str]) -> Window:
 
 
 def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column | None = None,
-                 xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None) -> DataFrame:
+                 xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
+                 with_ends: bool = False) -> DataFrame:
     """Sum of distances between consecutive points of each group in ``order``, optionally per bucket.
 
     Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every
     group (and bucket) holding a point appears, with 0.0 when no step ends there. ``latest`` names a column
-    whose maximum per group is returned as well (as ``latest``), computed in the same pass.
+    whose maximum per group is returned as well (as ``latest``), computed in the same pass. ``with_ends``
+    adds the group's ``first`` and ``last`` points (structs of x, y, z) in ``order``.
     """
     x, y, z = xyz
     carried = [F.col(latest).alias("_latest")] if latest else [F.lit(None).alias("_latest")]
@@ -66,11 +68,20 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
         *by, CHUNK, F.col("first.b").alias("_bucket"), "_latest",
         distance_3d(prev_last["x"], prev_last["y"], prev_last["z"], F.col("first.x"), F.col("first.y"),
                     F.col("first.z")).alias("_len"),
+        F.col("first").dropFields("b").alias("first"), "last",
     )
     keys = [*by, "_bucket"] if bucket is not None else list(by)
-    total = (steps.unionByName(links)
-             .groupBy(*keys)
-             .agg(F.coalesce(F.sum("_len"), F.lit(0.0)).alias("distance"), F.max("_latest").alias("latest")))
+    aggs = [F.coalesce(F.sum("_len"), F.lit(0.0)).alias("distance"), F.max("_latest").alias("latest")]
+    if with_ends:
+        # first point of the group's first chunk and last point of its last chunk
+        aggs += [F.min(F.when(F.col("_first").isNotNull(), F.struct(CHUNK, "_first")))["_first"].alias("first"),
+                 F.max(F.when(F.col("_last").isNotNull(), F.struct(CHUNK, "_last")))["_last"].alias("last")]
+        point = ends.schema["last"].dataType
+        steps = steps.withColumn("_first", F.lit(None).cast(point)).withColumn("_last", F.lit(None).cast(point))
+        links = links.withColumn("_first", F.col("first")).withColumn("_last", F.col("last")).drop("first", "last")
+    else:
+        links = links.drop("first", "last")
+    total = steps.unionByName(links).groupBy(*keys).agg(*aggs)
     total = total if latest else total.drop("latest")
     return total if bucket is None else total.withColumnRenamed("_bucket", "bucket")
 

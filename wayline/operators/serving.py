@@ -27,23 +27,24 @@ def serve_odometry(feed: DataFrame, deployment: str = "site-a", origins: Sequenc
     return rows.select(*ODOMETRY_COLUMNS, "partition", "offset", "origin")
 
 
-def serve_distance(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
+def serve_distance(feed: DataFrame, deployment: str = "site-a", origins: Sequence[str] = ("speed",)) -> DataFrame:
     """Rows of the distance changelog table."""
-    rows = view_rows(feed, deployment, "odomDist")
+    rows = view_rows(feed, deployment, "odomDist", tuple(origins))
     return rows.select("__time", F.col("sendername").alias("senderName"), "distance",
                        F.col("timestamp").alias("record"), "partition", "offset")
 
 
-def serve_wifi_readings(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
+def serve_wifi_readings(feed: DataFrame, deployment: str = "site-a", origins: Sequence[str] = ("speed",)
+                        ) -> DataFrame:
     """Rows of the per-message Wi-Fi readings table."""
-    rows = view_rows(feed, deployment, "wifiData")
+    rows = view_rows(feed, deployment, "wifiData", tuple(origins))
     return rows.select("__time", "senderName", "location", "odomData", "timestampFind", "wifiAvg", "partition",
                        "offset")
 
 
-def serve_wifi_stats(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
+def serve_wifi_stats(feed: DataFrame, deployment: str = "site-a", origins: Sequence[str] = ("speed",)) -> DataFrame:
     """Rows of the Wi-Fi statistics changelog table under readable column names."""
-    rows = view_rows(feed, deployment, "wifiStats")
+    rows = view_rows(feed, deployment, "wifiStats", tuple(origins))
     return rows.select("__time", "senderName", "location",
                        *[F.col(f"`{k}`").alias(v) for k, v in STATS_RENAMES.items()],
                        F.col("timestamp").alias("record"), "partition", "offset")
