@@ -21,12 +21,27 @@ CONTINUES = {
 }
 
 
+# Jobs whose result is stated by another job's SQL: a stream drained to its end, or a job whose returned
+# view is that job's result.
+SAME_RESULT = {
+    "stream_wifi_stats": "wifi_stats",
+    "speed_layer": "wifi_stats",
+    "stream_odometry": "pose_table",
+    "stream_path_distance": "path_distance",
+    "stream_path_distance_arrival": "path_distance_arrival",
+    "stream_running_average": "running_average",
+    "batch_layer": "path_distance",
+}
+
+
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    own = [p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_")]
+    return sorted(own + list(SAME_RESULT))
 
 
 def oracle(name: str) -> str:
     """The complete SQL statement for one job."""
+    name = SAME_RESULT.get(name, name)
     body = (SQL_DIR / f"{name}.sql").read_text()
     for prelude, users in CONTINUES.items():
         if name in users:
