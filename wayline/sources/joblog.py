@@ -12,7 +12,7 @@ def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``), which is what numbering its lines needs; event logs
     are one per application and modest in size, while the number of logs spreads across the cluster.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("log_name"),
                      F.split(F.col("value"), "\n").alias("lines")))
     lines = files.select("log_name", F.posexplode("lines").alias("i", "line"))
