@@ -1,11 +1,15 @@
-"""JSON parsing that never mistakes a cut-off document for a shorter valid one.
+"""JSON parsing that never mistakes a cut-off document for a shorter valid one, and parses each document once.
 
 ``from_json`` returns partial results for truncated text (the nested objects read before the cut). A
 corrupt-record field added to the schema says whether the text was a complete, well-typed object; only then
-is the parsed struct kept. Feeds here carry truncated records, so every parse goes through this helper.
+is the parsed struct kept.
+
+Parsing happens inside ``transform`` over an array of texts, and the parsed structs reach the rows through
+``explode``. Filters on the parsed fields then apply to the generated column; were the parse a plain
+projection, the optimizer would push such filters below it and evaluate the parse once per field reference.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +28,20 @@ def _options(options: dict[str, str] | None) -> dict[str, str]:
     return opts
 
 
-def parse_object(text: Column, schema: T.StructType, options: dict[str, str] | None = None) -> Column:
-    """Parse with ``schema``; NULL unless the text is one complete JSON object whose fields all fit."""
-    parsed = F.from_json(text, _with_corrupt(schema), _options(options))
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed.dropFields(CORRUPT))
+def parse_each(texts: Column | str, schema: T.StructType, options: dict[str, str] | None = None) -> Column:
+    """Parse every text of an array with ``schema``; an element that is not one complete JSON object whose
+    fields all fit becomes NULL."""
+    texts = F.col(texts) if isinstance(texts, str) else texts
+    full, opts = _with_corrupt(schema), _options(options)
+    parsed = F.transform(texts, lambda t: F.from_json(t, full, opts))
+    return F.transform(parsed, lambda p: F.when(p.isNotNull() & p[CORRUPT].isNull(), p.dropFields(CORRUPT)))
+
+
+def with_parsed(df: DataFrame, text: Column | str, schema: T.StructType, name: str,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Add ``name``: the text parsed with ``schema`` (NULL unless one complete, well-typed JSON object).
+
+    One row out per row in; the parse runs once per row whatever the later filters and projections.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return df.select("*", F.explode(parse_each(F.array(text), schema, options)).alias(name))

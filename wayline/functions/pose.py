@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wayline.functions.json import parse_object
+from wayline.functions.json import parse_each
 from wayline.schemas import POSE_JSON
 
 
@@ -11,13 +11,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_pose(text: Column | str) -> Column:
-    """Parse one pose document with a fixed schema.
+def parse_poses(texts: Column | str) -> Column:
+    """Parse every pose document of a list with a fixed schema.
 
-    Integers in double fields become doubles and the literal NaN reads as NaN. Text that is not a JSON
-    object gives a struct of NULLs, so the pose still yields a row with NULL fields.
+    Integers in double fields become doubles and the literal NaN reads as NaN. Text that is not one complete
+    JSON object gives NULL, so the pose still yields a row, with NULL fields.
     """
-    return parse_object(_col(text), POSE_JSON)
+    return parse_each(_col(texts), POSE_JSON)
 
 
 def pose_fields(parsed: Column | str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayline.functions.json import parse_object
+from wayline.functions.json import with_parsed
 
 # The fields of a listener event this module reads; other fields are ignored.
 EVENT_JSON = T.StructType([
@@ -27,8 +27,7 @@ EVENT_LOG_EPOCH_SECONDS = 1262304000
 def parse_events(lines: DataFrame) -> DataFrame:
     """Parse event-log lines (``log_name``, ``line_number``, ``line``); lines that are not JSON objects,
     such as a cut-off last line, are dropped."""
-    e = parse_object(F.col("line"), EVENT_JSON)
-    return (lines.select("log_name", "line_number", e.alias("e"))
+    return (with_parsed(lines.select("log_name", "line_number", "line"), "line", EVENT_JSON, "e")
             .where(F.col("e").isNotNull() & F.col("e.Event").isNotNull())
             .select("log_name", "line_number",
                     F.col("e.Event").alias("event"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.clock import device_seconds, minute_bucket
-from wayline.functions.pose import parse_pose
+from wayline.functions.pose import parse_poses
 from wayline.functions.wifi import scan_mean
 from wayline.operators.poses import pose_table
 
@@ -26,8 +26,7 @@ def dedupe_messages(messages: DataFrame, position: tuple[str, ...] = ("kafkaPart
     return messages.dropDuplicates(list(position)).select(*MESSAGE_COLUMNS)
 
 
-def _bad_pose(pose_text) -> F.Column:
-    p = parse_pose(pose_text)
+def _bad_pose(p) -> F.Column:
     fields = [p["header"]["stamp"]["secs"], p["header"]["stamp"]["nsecs"],
               p["pose"]["position"]["x"], p["pose"]["position"]["y"], p["pose"]["position"]["z"]]
     bad = p.isNull()
@@ -44,7 +43,7 @@ def violations(messages: DataFrame) -> F.Column:
         (F.col("findTimestamp").isNull() | ~F.col("findTimestamp").rlike(r"^[0-9]{1,10}$"), "bad_device_time"),
         (F.coalesce(F.size("wifiData"), F.lit(0)) <= 0, "empty_scan"),
         (F.coalesce(F.size("odomData"), F.lit(0)) <= 0, "no_poses"),
-        (F.coalesce(F.exists("odomData", _bad_pose), F.lit(False)), "bad_pose"),
+        (F.coalesce(F.exists(parse_poses("odomData"), _bad_pose), F.lit(False)), "bad_pose"),
     ]
     codes = F.array(*[F.when(cond, F.lit(code)) for cond, code in checks])
     return F.filter(codes, lambda c: c.isNotNull())

@@ -51,8 +51,10 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
                                  (bucket if bucket is not None else F.lit(None)).alias("_bucket"), *carried),
                    by, order)
     w = _chunk_window(by, order)
+    # Both branches below read every column of ``rows``, so their inputs are the same plan and Spark
+    # computes the range exchange (and the parse under it) once, reusing it for the second branch.
     steps = rows.select(
-        *by, CHUNK, "_bucket", F.lit(None).cast(rows.schema["_latest"].dataType).alias("_latest"),
+        *by, CHUNK, "_bucket", "_latest",
         distance_3d(F.lag(x).over(w), F.lag(y).over(w), F.lag(z).over(w), F.col(x), F.col(y), F.col(z))
         .alias("_len"),
     )
@@ -86,11 +88,17 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
     return total if bucket is None else total.withColumnRenamed("_bucket", "bucket")
 
 
+def _all_columns(df: DataFrame) -> Column:
+    """A non-NULL value that reads every column, so a branch that only counts rows still reads the same
+    columns as its sibling branch and the exchange under both is computed once."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "step") -> DataFrame:
     """Number each group's rows 1, 2, 3, ... in ``order``; rows equal in ``order`` get distinct numbers."""
     parts = chunked(rows, by, order)
     local = parts.withColumn("_pos", F.row_number().over(_chunk_window(by, order)))
-    counts = parts.groupBy(*by, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    counts = parts.groupBy(*by, CHUNK).agg(F.count(_all_columns(parts)).alias("_n"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, CHUNK, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, on=[*by, CHUNK], how="inner")
@@ -107,7 +115,8 @@ def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) ->
     frame = _chunk_window(by, [time]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = (parts.withColumn("_sum", F.sum(value).over(frame))
              .withColumn("_cnt", F.count(value).over(frame)))
-    totals = parts.groupBy(*by, CHUNK).agg(F.sum(value).alias("_tsum"), F.count(value).alias("_tcnt"))
+    totals = parts.groupBy(*by, CHUNK).agg(F.sum(value).alias("_tsum"), F.count(value).alias("_tcnt"),
+                                           F.count(_all_columns(parts)).alias("_reads_all"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*by, CHUNK,
                            F.coalesce(F.sum("_tsum").over(w), F.lit(0.0)).alias("_bsum"),
@@ -126,7 +135,7 @@ def later_than_before(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     key = F.struct(*[F.col(c) for c in stamp])
     prior = F.max(key).over(_chunk_window(by, order).rowsBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_prior", prior).withColumn("_key", key)
-    maxima = parts.groupBy(*by, CHUNK).agg(F.max(key).alias("_cmax"))
+    maxima = parts.groupBy(*by, CHUNK).agg(F.max(key).alias("_cmax"), F.count(_all_columns(parts)).alias("_reads_all"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     before = maxima.select(*by, CHUNK, F.max("_cmax").over(w).alias("_bmax"))
     joined = local.join(before, on=[*by, CHUNK], how="inner")

@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.pose import parse_pose, pose_fields, valid_point
+from wayline.functions.pose import parse_poses, pose_fields, valid_point
 
 POSE_TABLE_COLUMNS = ["timestampKafkaIn", "senderName", "location", "seq", "frame_id", "secs", "nanoSecs",
                       "positionX", "positionY", "positionZ", "orientationX", "orientationY", "orientationZ",
                       "orientationW"]
 
 
-def explode_poses(messages: DataFrame, keep: list[str] | None = None, with_index: bool = False) -> DataFrame:
-    """One row per pose document (``odomJson``); empty or NULL lists give no row.
-
-    ``keep`` names the message columns carried along; ``with_index`` adds the pose's place in its list.
-    """
-    keep = keep if keep is not None else ["timestampKafkaIn", "senderName", "location"]
-    if with_index:
-        return messages.select(*keep, F.posexplode("odomData").alias("poseIndex", "odomJson"))
-    return messages.select(*keep, F.explode("odomData").alias("odomJson"))
+def parsed_poses(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per pose with its parsed document ``p`` (NULL for malformed text); each parsed once."""
+    return messages.select(*keep, F.explode(parse_poses("odomData")).alias("p"))
 
 
 def pose_table(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -29,15 +23,13 @@ def pose_table(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Malformed pose text is kept as a row whose pose fields are NULL.
     """
     keep = keep if keep is not None else ["timestampKafkaIn", "senderName", "location"]
-    exploded = explode_poses(messages, keep).select(*keep, parse_pose("odomJson").alias("p"))
-    return exploded.select(*keep, *pose_fields("p"))
+    return parsed_poses(messages, keep).select(*keep, *pose_fields("p"))
 
 
 def kept_poses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Poses usable for trajectories: time and all three coordinates present, none NaN."""
     keep = keep if keep is not None else ["timestampKafkaIn", "senderName", "location"]
-    exploded = explode_poses(messages, keep).select(*keep, parse_pose("odomJson").alias("p"))
-    flat = exploded.select(
+    flat = parsed_poses(messages, keep).select(
         *keep,
         F.col("p.header.seq").alias("seq"),
         F.col("p.header.stamp.secs").alias("secs"),

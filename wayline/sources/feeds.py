@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.json import parse_object
+from wayline.functions.json import with_parsed
 from wayline.schemas import MESSAGE_JSON, VIEW_JSON, VIEW_TIME_FIELD
 
 
@@ -25,10 +25,11 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("topic", "parti
     the last two optional) and the message fields; a missing pose list or scan becomes empty.
     """
     text = _text(F.col("value"))
-    parsed = parse_object(text, MESSAGE_JSON)
     has_odom = F.get_json_object(text, "$.odomData").isNotNull()
     has_wifi = F.get_json_object(text, "$.wifiData").isNotNull()
-    out = records.select(*keep, "timestamp", "value", parsed.alias("m"), has_odom.alias("_ho"), has_wifi.alias("_hw"))
+    base = records.select(*keep, "timestamp", "value", text.alias("_text"), has_odom.alias("_ho"),
+                          has_wifi.alias("_hw"))
+    out = with_parsed(base, "_text", MESSAGE_JSON, "m")
     ok = (F.col("m").isNotNull()
           & F.col("m.senderName").isNotNull() & F.col("m.location").isNotNull() & F.col("m.findTimestamp").isNotNull()
           & (F.col("m.odomData").isNotNull() | ~F.col("_ho"))
@@ -65,12 +66,11 @@ def parse_view(records: DataFrame, view: str, keep: tuple[str, ...] = ()) -> Dat
     becomes ``__time``. Absent fields are NULL.
     """
     schema = VIEW_JSON[view]
-    parsed = parse_object(F.col("value"), schema)
-    time_text = parsed[VIEW_TIME_FIELD[view]]
-    when = F.try_to_timestamp(time_text)
+    parsed = with_parsed(records.select(*keep, "value"), "value", schema, "_v")
+    when = F.try_to_timestamp(F.col("_v")[VIEW_TIME_FIELD[view]])
     # A JSON field named like a kept record column (the distance view's "timestamp") is served as __time.
-    fields = [parsed[f.name].alias(f.name) for f in schema.fields if f.name not in keep]
-    return records.select(*keep, when.alias("__time"), *fields, when.isNotNull().alias("accepted"))
+    fields = [F.col("_v")[f.name].alias(f.name) for f in schema.fields if f.name not in keep]
+    return parsed.select(*keep, when.alias("__time"), *fields, when.isNotNull().alias("accepted"))
 
 
 def view_topic(deployment: str, view: str) -> str:

@@ -9,9 +9,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that scans as fewer tasks than the cluster has cores.
+
+    A small table stored as one file with one row group scans as a single task, which would leave every
+    other core idle during the per-row work (JSON parsing above all). Such input is dealt round-robin over
+    the cores; an input that already scans as enough tasks, as any large table does, is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
