@@ -109,3 +109,31 @@ def test_published_stats_parse_back(spark, replay):
                                                    "`max(timestampKafkaIn)` timestamp, `count(wifiAvg)` bigint").alias("v"))
     assert parsed.where(F.col("v.senderName").isNull()).count() == 0
     assert parsed.count() == spark.read.parquet(lay.store("s")).count()
+
+
+def test_bounded_distance_equals_exact_with_a_long_delay(spark, replay):
+    folder, landing, held, lay = replay
+    # some devices stamp seconds since boot, decades behind the epoch clock: the delay must exceed that
+    century = 100 * 365 * 86400
+    run_twice(lambda: sd.start_bounded_distance(stream(spark, landing), lay.store("b"), lay.store("d"),
+                                                lay.checkpoint("d"), century), landing, held)
+    expected = trajectory.path_distance(spark.read.parquet(f"{folder}/sensor_messages.parquet"))
+    assert_same_rows(sd.current_distance(spark, lay.store("d")), expected.toArrow())
+
+
+def test_bounded_distance_keeps_only_recent_poses_open(spark, replay):
+    folder, landing, held, lay = replay
+    run_twice(lambda: sd.start_bounded_distance(stream(spark, landing), lay.store("b"), lay.store("d"),
+                                                lay.checkpoint("d"), 60), landing, held)
+    folded = spark.read.parquet(f"{lay.store('b')}/folded")
+    opened = spark.read.parquet(f"{lay.store('b')}/open")
+    last = folded.agg(F.max("version")).first()[0]
+    open_now = opened.where(F.col("version") == last)
+    # every open pose lies within the delay of its robot's latest device second
+    late = (open_now.join(folded.where(F.col("version") == last).select("senderName", "mark"), "senderName")
+            .where(F.col("secs") <= F.col("mark")))
+    assert late.count() == 0
+    assert open_now.count() < opened.where(F.col("version") == 0).count() + 1000
+    got = sd.current_distance(spark, lay.store("d"))
+    assert got.where(F.col("distance") < 0).count() == 0
+    assert got.count() == trajectory.path_distance(spark.read.parquet(f"{folder}/sensor_messages.parquet")).count()

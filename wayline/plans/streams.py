@@ -67,6 +67,16 @@ def stream_path_distance_arrival(spark: SparkSession, tables_dir: str) -> DataFr
     return sd.current_distance(spark, lay.store("odomDist"))
 
 
+def stream_path_distance_bounded(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Distance kept current with a lateness bound on device time (state bounded by the delay)."""
+    lay = _layout(spark, "stream-path-distance-bounded")
+    q = sd.start_bounded_distance(stream_table(spark, tables_dir, MESSAGES), lay.store("bounded"),
+                                  lay.store("odomDist"), lay.checkpoint("odomDist"), delay_seconds,
+                                  lay.topic("odomDist"))
+    run_to_end(q)
+    return sd.current_distance(spark, lay.store("odomDist"))
+
+
 def stream_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored running values after the whole stream was read."""
     lay = _layout(spark, "stream-running-average")

@@ -101,3 +101,83 @@ def current_distance(spark: SparkSession, changelog: str) -> DataFrame:
     """Each robot's latest distance from a distance changelog."""
     return current_state(read_changelog(spark, changelog), ["senderName"]).select("senderName", "timestamp",
                                                                                    "distance")
+
+
+def start_bounded_distance(stream: DataFrame, state: str, changelog: str, checkpoint: str,
+                           delay_seconds: int = 600, topic: Topic | None = None,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Device-time distance with a lateness bound, so state stays bounded.
+
+    Per robot the watermark is its latest device second seen minus ``delay_seconds``. Poses at or behind
+    it are folded, in device-time order, into a fixed total ending at the last folded pose; only later
+    poses stay open (stored) and can still take their place among each other. A pose arriving behind the
+    last folded pose can no longer be placed and is dropped. With a delay longer than any lateness in the
+    data the result equals the exact distance.
+
+    State, versioned per trigger under ``state``: ``folded`` (robot, total, last point and key, watermark,
+    latest broker time) and ``open`` (the open poses).
+    """
+    key_cols = DEVICE_ORDER
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        new = kept_poses(df, POSE_KEEP).select("senderName", "timestampKafkaIn", *key_cols)
+        folded = _previous_version(spark, f"{state}/folded", batch_id)
+        opened = _previous_version(spark, f"{state}/open", batch_id)
+        key = F.struct(*[F.col(c) for c in key_cols])
+        if folded is not None:
+            last_key = folded.select("senderName", F.col("lastKey").alias("_lk"))
+            new = (new.join(last_key, on="senderName", how="left")
+                   .where(F.col("_lk").isNull() | (key > F.col("_lk"))).drop("_lk"))
+        pending = new if opened is None else opened.unionByName(new)
+        seen = new.groupBy("senderName").agg(F.max("secs").alias("_max"), F.max("timestampKafkaIn").alias("_ts"))
+        if folded is None:
+            marks = seen.select("senderName", (F.col("_max") - F.lit(delay_seconds)).alias("mark"),
+                                F.col("_ts").alias("latest"))
+        else:
+            marks = (folded.select("senderName", "mark", "latest").join(seen, on="senderName", how="full_outer")
+                     .select("senderName",
+                             F.greatest("mark", F.col("_max") - F.lit(delay_seconds)).alias("mark"),
+                             F.greatest("latest", "_ts").alias("latest")))
+        marks = marks.persist()
+        tagged = pending.join(marks.select("senderName", "mark"), on="senderName", how="inner")
+        to_fold = tagged.where(F.col("secs") <= F.col("mark")).drop("mark")
+        still_open = tagged.where(F.col("secs") > F.col("mark")).drop("mark")
+        seg = step_lengths(to_fold, ["senderName"], DEVICE_ORDER, with_ends=True)
+        seg_last = to_fold.groupBy("senderName").agg(F.max(key).alias("_newKey"))
+        base = marks.join(seg, on="senderName", how="left").join(seg_last, on="senderName", how="left")
+        if folded is not None:
+            base = base.join(folded.select("senderName", F.col("total").alias("_t"), F.col("last").alias("_l"),
+                                           F.col("lastKey").alias("_k")), on="senderName", how="left")
+            link = distance_3d(F.col("_l.x"), F.col("_l.y"), F.col("_l.z"),
+                               F.col("first.x"), F.col("first.y"), F.col("first.z"))
+            total = F.coalesce("_t", F.lit(0.0)) + F.coalesce(link, F.lit(0.0)) + F.coalesce("distance", F.lit(0.0))
+            last, last_key = F.coalesce("last", "_l"), F.coalesce("_newKey", "_k")
+        else:
+            total, last, last_key = F.coalesce("distance", F.lit(0.0)), F.col("last"), F.col("_newKey")
+        new_folded = base.select("senderName", total.alias("total"), last.alias("last"),
+                                 last_key.alias("lastKey"), "mark", "latest").persist()
+        new_folded.write.mode("overwrite").parquet(f"{state}/folded/version={batch_id}")
+        still_open.write.mode("overwrite").parquet(f"{state}/open/version={batch_id}")
+        tail = step_lengths(still_open, ["senderName"], DEVICE_ORDER, with_ends=True).select(
+            "senderName", F.col("distance").alias("_openLen"), F.col("first").alias("_openFirst"))
+        out = new_folded.join(tail, on="senderName", how="left")
+        bridge = distance_3d(F.col("last.x"), F.col("last.y"), F.col("last.z"),
+                             F.col("_openFirst.x"), F.col("_openFirst.y"), F.col("_openFirst.z"))
+        changes = (out.join(seen.select("senderName"), on="senderName", how="left_semi")
+                   .select("senderName", F.col("latest").alias("timestamp"),
+                           (F.col("total") + F.coalesce(bridge, F.lit(0.0))
+                            + F.coalesce("_openLen", F.lit(0.0))).alias("distance")))
+        write_batch(changes, changelog, batch_id)
+        if topic is not None:
+            publish_batch(distance_messages(changes), topic, batch_id)
+        new_folded.unpersist()
+        marks.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The latest version written by a trigger before ``batch_id`` (a retry ignores its own output)."""
+    return _previous_state(spark, folder, batch_id)
