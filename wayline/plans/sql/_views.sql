@@ -29,6 +29,7 @@ WITH obj AS (
 ), readings AS (
     SELECT TRY_CAST(json_extract_string(d, '$.timestampKafkaIn') AS TIMESTAMPTZ) AS __time,
            json_extract_string(d, '$.senderName') AS senderName, json_extract_string(d, '$.location') AS location,
+           CAST(json_extract(d, '$.odomData') AS VARCHAR[]) AS odomData,
            json_extract_string(d, '$.timestampFind') AS timestampFind,
            TRY_CAST(json_extract_string(d, '$.wifiAvg') AS DOUBLE) AS wifiAvg,
            "partition", "offset"
