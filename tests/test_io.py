@@ -103,3 +103,23 @@ def test_event_logs_read_from_files(spark, tmp_path):
     assert [(r.log_name, r.line_number, r.event, r.jobId) for r in rows] == [
         ("app-1", 1, "SparkListenerJobStart", 0), ("app-1", 3, "SparkListenerJobEnd", 0)]
     assert rows[1].result == "JobSucceeded" and os.path.exists(log)
+
+
+def test_hour_partitions_are_pruned_for_look_back_panels(spark, tmp_path, capsys):
+    from datetime import datetime, timezone
+
+    from wayline.operators import serving
+    from wayline.plans.io import write_hourly
+    from wayline.functions.clock import hour_bucket
+
+    feed = spark.read.parquet(f"{data_root()}/odd/view_feed.parquet")
+    rows = serving.serve_wifi_readings(feed).withColumn("hour", hour_bucket("__time"))
+    write_hourly(rows, str(tmp_path / "readings"))
+    table = serving.read_serving_table(spark, str(tmp_path / "readings"))
+    as_of = F.lit(datetime(2025, 4, 15, tzinfo=timezone.utc))
+    recent = serving.wifi_history(table, "rover-hq-01", as_of, 30, recent=True)
+    recent.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(hour" in plan
+    direct = serving.wifi_history(serving.serve_wifi_readings(feed), "rover-hq-01", as_of, 30, recent=True)
+    assert sorted(recent.collect()) == sorted(direct.collect())

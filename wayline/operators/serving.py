@@ -96,6 +96,48 @@ def backfill_odometry(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
     return merge_layers(feed, deployment, cutoff).select("origin", *ODOMETRY_COLUMNS)
 
 
+# ------------------------------------------------------------------------------------ filters and top-k
+
+def for_sender(df: DataFrame, sender: str, column: str = "senderName") -> DataFrame:
+    """Rows of one robot (exact text); the equality reaches the Parquet scan as a pushed filter."""
+    return df.where(F.col(column) == F.lit(sender))
+
+
+def _boundary(as_of: Column, days: int) -> Column:
+    return as_of - F.make_dt_interval(days=F.lit(days))
+
+
+def within_last(df: DataFrame, days: int, as_of: Column, time_col: str = "__time",
+                hour_col: str | None = None) -> DataFrame:
+    """Rows at or after ``as_of`` minus ``days`` (no upper bound). On a table partitioned by hour, the
+    same bound on ``hour_col`` lets Spark skip whole hour folders."""
+    since = _boundary(as_of, days)
+    kept = df.where(F.col(time_col) >= since)
+    if hour_col:
+        kept = kept.where(F.col(hour_col) >= hour_bucket(since))
+    return kept
+
+
+def older_than(df: DataFrame, days: int, as_of: Column, time_col: str = "__time",
+               hour_col: str | None = None) -> DataFrame:
+    """Rows at or before ``as_of`` minus ``days``, with the matching hour-folder bound when partitioned."""
+    until = _boundary(as_of, days)
+    kept = df.where(F.col(time_col) <= until)
+    if hour_col:
+        kept = kept.where(F.col(hour_col) <= hour_bucket(until))
+    return kept
+
+
+def latest_n(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    """The ``n`` newest rows by ``order`` (descending, NULL lowest): planned as a top-k, not a full sort."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(n)
+
+
+def read_serving_table(spark, path: str) -> DataFrame:
+    """A serving table written by the ingest job, with its ``hour`` partition column."""
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------------- changelogs
 
 def _last(value: Column, order: Column) -> Column:
@@ -148,27 +190,28 @@ def distance_history(distance: DataFrame, sender: str) -> DataFrame:
     return per_time.orderBy("__time")
 
 
+def _hour_col(df: DataFrame) -> str | None:
+    return "hour" if "hour" in df.columns else None
+
+
 def path_over_time(odometry: DataFrame, sender: str, as_of: Column, days: int = 7) -> DataFrame:
     """One robot's x-y path from ``days`` before ``as_of`` on (no upper bound)."""
-    since = as_of - F.make_dt_interval(days=F.lit(days))
-    return (odometry.where((F.col("senderName") == F.lit(sender)) & (F.col("__time") >= since))
-            .select("__time", "positionX", "positionY", "senderName"))
+    mine = within_last(for_sender(odometry, sender), days, as_of, hour_col=_hour_col(odometry))
+    return mine.select("__time", "positionX", "positionY", "senderName")
 
 
 def path_last_steps(odometry: DataFrame, sender: str, n: int = 50) -> DataFrame:
     """One robot's newest ``n`` poses, newest first by (time, secs, nanoSecs, seq); a top-k, not a sort."""
-    mine = odometry.where(F.col("senderName") == F.lit(sender))
-    newest = [F.col(c).desc_nulls_last() for c in ("__time", "secs", "nanoSecs", "seq")]
-    return (mine.select("__time", "positionX", "positionY", "senderName", "secs", "nanoSecs", "seq")
-            .orderBy(*newest).limit(n))
+    mine = for_sender(odometry, sender).select("__time", "positionX", "positionY", "senderName", "secs",
+                                               "nanoSecs", "seq")
+    return latest_n(mine, n, ["__time", "secs", "nanoSecs", "seq"])
 
 
 def wifi_history(readings: DataFrame, sender: str, as_of: Column, days: int = 30, recent: bool = False) -> DataFrame:
     """One robot's per-message mean signal, older than ``days`` before ``as_of`` (or, with ``recent``,
     within those days). Rows exactly at the boundary belong to both."""
-    boundary = as_of - F.make_dt_interval(days=F.lit(days))
-    when = F.col("__time") >= boundary if recent else F.col("__time") <= boundary
-    return readings.where((F.col("senderName") == F.lit(sender)) & when).select("__time", "wifiAvg")
+    bound = within_last if recent else older_than
+    return bound(for_sender(readings, sender), days, as_of, hour_col=_hour_col(readings)).select("__time", "wifiAvg")
 
 
 def sender_dashboard(feed: DataFrame, deployment: str = "site-a") -> DataFrame:

@@ -82,3 +82,14 @@ def view_rows(feed: DataFrame, deployment: str, view: str, origins: tuple[str, .
     """Accepted rows of one view of a deployment, from the given origins."""
     rows = feed.where((F.col("topic") == view_topic(deployment, view)) & F.col("origin").isin(*origins))
     return parse_view(rows, view, keep).where("accepted").drop("accepted")
+
+
+def flatten_messages(decoded: DataFrame, message: str = "message", time: str = "timestamp") -> DataFrame:
+    """Lift the five fields of a decoded message struct next to the broker time (``timestampKafkaIn``).
+
+    For payloads decoded into one struct column (for example by an Avro decoder where one is available).
+    """
+    m = F.col(message)
+    return decoded.select(F.col(time).alias("timestampKafkaIn"), m["senderName"].alias("senderName"),
+                          m["location"].alias("location"), m["findTimestamp"].alias("findTimestamp"),
+                          m["odomData"].alias("odomData"), m["wifiData"].alias("wifiData"))
