@@ -11,6 +11,7 @@ from wayline.operators import messages as msg_ops
 from wayline.operators import serving as serve_ops
 from wayline.operators.signal import wifi_stats
 from wayline.plans.layout import Layout
+from wayline.plans.serving import write_hourly
 from wayline.schemas import SENSOR_MESSAGE
 from wayline.session import work_dir
 from wayline.sources import archive
@@ -59,8 +60,11 @@ def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wifi_stats_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics per robot and room as the JSON messages the speed layer publishes."""
-    return stats_messages(wifi_stats(read_table(spark, tables_dir, MESSAGES)))
+    """Statistics per robot and room as JSON messages, each sent as one message to the statistics topic."""
+    lay = Layout(work_dir(spark, "wifi-stats-feed"))
+    feed = stats_messages(wifi_stats(read_table(spark, tables_dir, MESSAGES)))
+    write_messages(feed, lay.topic("wifiStats"))
+    return feed
 
 
 def serving_ingest(spark: SparkSession, tables_dir: str, deployment: str = "site-a") -> DataFrame:
@@ -70,8 +74,7 @@ def serving_ingest(spark: SparkSession, tables_dir: str, deployment: str = "site
     feed = read_table(spark, tables_dir, "view_feed")
     counts = []
     for view, serve in serve_ops.SERVERS.items():
-        rows = serve(feed, deployment, ("speed", "batch")).withColumn("hour", hour_bucket("__time"))
-        write_hourly(rows, lay.view(view))
+        write_hourly(serve(feed, deployment, ("speed", "batch")), lay.view(view))
         serve_ops.rejected_records(feed, deployment, view, ("speed", "batch")).write.mode("append").parquet(
             lay.view("rejected"))
         served = spark.read.parquet(lay.view(view))
@@ -83,20 +86,20 @@ def serving_ingest(spark: SparkSession, tables_dir: str, deployment: str = "site
     return out
 
 
-def write_hourly(rows: DataFrame, path: str) -> None:
-    """Append rows to a table partitioned by ``hour``.
-
-    Rows are range-partitioned on (hour, __time) first: each task writes a contiguous span of hours, so an
-    hour lands in one or a few files, and a busy hour is still split across tasks.
-    """
-    rows.repartitionByRange("hour", "__time").write.mode("append").partitionBy("hour").parquet(path)
+def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every failing message, whole, to a quarantine table; return the failures with their rules."""
+    lay = Layout(work_dir(spark, "quarantine"))
+    msg_ops.quarantine_messages(read_table(spark, tables_dir, MESSAGES), whole=True).write.mode("overwrite") \
+        .parquet(lay.view("quarantine"))
+    return spark.read.parquet(lay.view("quarantine")).select(
+        "kafkaPartition", "kafkaOffset", "timestampKafkaIn", "senderName", "reasons")
 
 
 def dedupe_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the de-duplicated archive and read it back."""
     lay = Layout(work_dir(spark, "dedupe"))
     msg_ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES)).write.mode("overwrite").parquet(lay.archive)
-    return spark.read.parquet(lay.archive)
+    return spark.read.parquet(lay.archive).select(*msg_ops.MESSAGE_COLUMNS)
 
 
 def high_water_mark_view(spark: SparkSession, tables_dir: str) -> DataFrame:

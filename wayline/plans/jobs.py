@@ -96,9 +96,14 @@ def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt
     return paths
 
 
-def batch_layer(spark: SparkSession, tables_dir: str, deployment: str = "site-a") -> DataFrame:
-    """Run the batch layer on the landed messages; return the distance view."""
-    layout = Layout(work_dir(spark, "batch-layer"), deployment)
+def batch_layer(spark: SparkSession, tables_dir: str, deployment: str = "site-a", root: str | None = None
+                ) -> DataFrame:
+    """Run the batch layer on the landed messages; return the distance view.
+
+    ``root`` is where the deployment's archive, views and checkpoints live (default: a fresh folder under
+    the shared root); rerunning with the same root compacts only new files and replaces the views.
+    """
+    layout = Layout(root or work_dir(spark, "batch-layer"), deployment)
     paths = run_batch_layer(spark, stream_table(spark, tables_dir, "sensor_messages"), layout, fmt="parquet")
     return spark.read.parquet(paths["odomDist"])
 

@@ -10,7 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.clock import hour_bucket
 from wayline.operators import serving as ops
+from wayline.plans.layout import Layout
+from wayline.session import work_dir
 from wayline.sources.tables import read_table
 
 FEED = "view_feed"
@@ -26,24 +29,50 @@ def _instant(text: str):
     return F.lit(datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc))
 
 
+def write_hourly(rows: DataFrame, path: str) -> None:
+    """Append rows to a table partitioned by the hour of ``__time``.
+
+    Rows are range-partitioned on (hour, __time) first: each task writes a contiguous span of hours, so an
+    hour lands in one or a few files, and a busy hour is still split across tasks.
+    """
+    (rows.withColumn("hour", hour_bucket("__time")).repartitionByRange("hour", "__time")
+     .write.mode("append").partitionBy("hour").parquet(path))
+
+
+def ingest_view(spark: SparkSession, feed: DataFrame, view: str, layout: Layout,
+                origins: tuple[str, ...] = ("speed",)) -> DataFrame:
+    """Load one view feed into its hour-partitioned serving table and its rejects into the reject table;
+    returns the serving table as stored (without the partition column)."""
+    rows = ops.SERVERS[view](feed, layout.deployment, origins)
+    write_hourly(rows, layout.view(view))
+    (ops.rejected_records(feed, layout.deployment, view, origins).write.mode("append")
+     .parquet(layout.view("rejected")))
+    return spark.read.parquet(layout.view(view)).select(*rows.columns)
+
+
+def _ingest(spark: SparkSession, tables_dir: str, deployment: str, view: str) -> DataFrame:
+    layout = Layout(work_dir(spark, f"serve-{view}"), deployment)
+    return ingest_view(spark, _feed(spark, tables_dir), view, layout)
+
+
 def serve_odometry(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
-    """Rows of the odometry serving table (streamed poses)."""
-    return ops.serve_odometry(_feed(spark, tables_dir), deployment).drop("origin")
+    """Load the streamed pose feed into the hour-partitioned odometry table; return its rows."""
+    return _ingest(spark, tables_dir, deployment, "odomClean").drop("origin")
 
 
 def serve_distance(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
-    """Rows of the distance changelog serving table."""
-    return ops.serve_distance(_feed(spark, tables_dir), deployment)
+    """Load the distance changelog feed into the hour-partitioned distance table; return its rows."""
+    return _ingest(spark, tables_dir, deployment, "odomDist")
 
 
 def serve_wifi_readings(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
-    """Rows of the Wi-Fi readings serving table."""
-    return ops.serve_wifi_readings(_feed(spark, tables_dir), deployment)
+    """Load the readings feed into the hour-partitioned readings table; return its rows."""
+    return _ingest(spark, tables_dir, deployment, "wifiData")
 
 
 def serve_wifi_stats(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
-    """Rows of the Wi-Fi statistics changelog serving table."""
-    return ops.serve_wifi_stats(_feed(spark, tables_dir), deployment)
+    """Load the statistics changelog feed into the hour-partitioned statistics table; return its rows."""
+    return _ingest(spark, tables_dir, deployment, "wifiStats")
 
 
 def merge_layers(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
@@ -52,8 +81,12 @@ def merge_layers(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT
 
 
 def backfill_odometry(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
-    """Batch and streamed poses split at the latest batch pose time."""
-    return ops.backfill_odometry(_feed(spark, tables_dir), deployment)
+    """Batch and streamed poses split at the latest batch pose time, written into the hour-partitioned
+    odometry table; returns the rows written."""
+    layout = Layout(work_dir(spark, "backfill-odometry"), deployment)
+    merged = ops.backfill_odometry(_feed(spark, tables_dir), deployment)
+    write_hourly(merged, layout.view("odomClean"))
+    return spark.read.parquet(layout.view("odomClean")).select(*merged.columns)
 
 
 def latest_wifi_stats(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
