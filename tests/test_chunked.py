@@ -103,3 +103,21 @@ def test_running_average_equals_brute_force(many_chunks):
         before = [v for t, v in readings if t <= r.timestamp]
         assert r.runningCount == len(before)
         assert r.runningSum == pytest.approx(sum(before), rel=1e-9)
+
+
+def test_dwell_time_crosses_chunk_boundaries(many_chunks):
+    from wayline.operators.insights import dwell_time_per_room
+
+    rows, _ = build()
+    df = many_chunks.createDataFrame(rows, SENSOR_MESSAGE)
+    got = {(r.senderName, r.room): (r.seconds, r.messages) for r in dwell_time_per_room(df).collect()}
+    unique = sorted({(r[3], r[0], r[1], r[2], r[4].strip().lower()) for r in rows})
+    expected = {}
+    for i, (sender, ts, part, off, room) in enumerate(unique):
+        nxt = unique[i + 1] if i + 1 < len(unique) and unique[i + 1][0] == sender else None
+        gap = (nxt[1] - ts).total_seconds() if nxt else 0.0
+        secs, n = expected.get((sender, room), (0.0, 0))
+        expected[(sender, room)] = (secs + gap, n + 1)
+    assert got.keys() == expected.keys()
+    for k, (secs, n) in expected.items():
+        assert got[k][1] == n and got[k][0] == pytest.approx(secs)

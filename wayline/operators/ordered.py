@@ -35,16 +35,61 @@ def _chunks_in_order(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by).orderBy(CHUNK) if by else Window.partitionBy(F.lit(0)).orderBy(CHUNK)
 
 
+def _point(x: str, y: str, z: str) -> Column:
+    return F.struct(F.col(CHUNK).alias("c"), F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
+
+
+def path_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str],
+                 xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
+                 with_ends: bool = False) -> DataFrame:
+    """Length of each group's path through its points in ``order``, in one window pass and one aggregation.
+
+    The window over each (group, chunk) yields the steps inside the chunk and marks the chunk's first and
+    last point. The aggregation per group sums the steps and collects the markers (two per chunk the group
+    spans, so bounded by the partition count, not by the data); the links between consecutive chunks are
+    then added with array functions. Returns ``by`` + ``distance`` (+ ``latest``, + ``first``/``last``).
+    """
+    x, y, z = xyz
+    carried = F.col(latest) if latest else F.lit(None)
+    rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order}, carried.alias("_latest")),
+                   by, order)
+    w = _chunk_window(by, order)
+    marked = rows.select(
+        *by, "_latest",
+        distance_3d(F.lag(x).over(w), F.lag(y).over(w), F.lag(z).over(w), F.col(x), F.col(y), F.col(z)).alias("_len"),
+        F.when(F.row_number().over(w) == 1, _point(x, y, z)).alias("_first"),
+        F.when(F.lead(F.lit(1)).over(w).isNull(), _point(x, y, z)).alias("_last"),
+    )
+    per_group = marked.groupBy(*by).agg(
+        F.sum("_len").alias("_inner"), F.max("_latest").alias("latest"),
+        F.array_sort(F.collect_list("_first")).alias("_firsts"),
+        F.array_sort(F.collect_list("_last")).alias("_lasts"),
+    )
+    n = F.size("_firsts")
+    links = F.zip_with(F.slice("_lasts", 1, n - 1), F.slice("_firsts", 2, n - 1),
+                       lambda a, b: distance_3d(a["x"], a["y"], a["z"], b["x"], b["y"], b["z"]))
+    linked = F.aggregate(links, F.lit(0.0), lambda acc, d: acc + d)
+    cols = [*by, (F.coalesce(F.col("_inner"), F.lit(0.0)) + linked).alias("distance")]
+    if latest:
+        cols.append("latest")
+    if with_ends:
+        cols += [F.col("_firsts")[0].dropFields("c").alias("first"),
+                 F.element_at("_lasts", -1).dropFields("c").alias("last")]
+    return per_group.select(*cols)
+
+
 def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column | None = None,
                  xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
                  with_ends: bool = False) -> DataFrame:
     """Sum of distances between consecutive points of each group in ``order``, optionally per bucket.
 
-    Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every
+    Without a bucket this is ``path_lengths``. Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every
     group (and bucket) holding a point appears, with 0.0 when no step ends there. ``latest`` names a column
     whose maximum per group is returned as well (as ``latest``), computed in the same pass. ``with_ends``
     adds the group's ``first`` and ``last`` points (structs of x, y, z) in ``order``.
     """
+    if bucket is None:
+        return path_lengths(points, by, order, xyz, latest, with_ends)
     x, y, z = xyz
     carried = [F.col(latest).alias("_latest")] if latest else [F.lit(None).alias("_latest")]
     rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order},
@@ -142,3 +187,22 @@ def later_than_before(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     highest = F.greatest(F.col("_prior"), F.col("_bmax"))
     return (joined.withColumn(name, F.coalesce(highest > F.col("_key"), F.lit(False)))
             .drop(CHUNK, "_prior", "_key", "_bmax"))
+
+
+def gaps_to_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], time: str, name: str = "gap") -> DataFrame:
+    """For each row, ``time`` of the group's next row in ``order`` minus its own (``name``, seconds as a
+    double); NULL for the group's last row.
+
+    Inside a chunk the next row comes from ``lead``; a chunk's last row takes the first row of the group's
+    next chunk, found through a small table of per-chunk first times.
+    """
+    parts = chunked(rows, by, order)
+    w = _chunk_window(by, order)
+    local = (parts.withColumn("_next", F.lead(time).over(w))
+             .withColumn("_rn", F.row_number().over(w)))
+    firsts = (local.where(F.col("_rn") == 1)
+              .select(*by, CHUNK, F.lead(time).over(_chunks_in_order(by)).alias("_chunkNext")))
+    joined = local.join(firsts, on=[*by, CHUNK], how="inner")
+    nxt = F.coalesce(F.col("_next"), F.col("_chunkNext"))
+    seconds = (F.unix_micros(nxt) - F.unix_micros(time)) / F.lit(1e6)
+    return joined.withColumn(name, seconds).drop(CHUNK, "_next", "_rn", "_chunkNext")

@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Which prelude each file continues; files not listed are complete statements.
 CONTINUES = {
     "_poses": ["pose_table", "path_distance", "path_distance_arrival", "distance_order_gap", "hourly_path_distance",
-               "late_poses", "latest_position", "trajectory_steps", "profile_views"],
+               "late_poses", "latest_position", "trajectory_steps", "profile_views", "pose_rate_per_hour"],
     "_views": ["serve_odometry", "serve_distance", "serve_wifi_stats", "merge_layers", "backfill_odometry",
                "latest_wifi_stats", "latest_distance", "wifi_by_location", "wifi_max", "wifi_min", "wifi_latest_avg",
                "distance_history", "path_over_time", "wifi_history", "wifi_history_recent", "sender_dashboard",
