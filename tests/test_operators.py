@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from wayline.functions.clock import format_epoch, hour_bucket, minute_bucket
 from wayline.functions.text import split_words

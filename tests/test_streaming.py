@@ -4,7 +4,6 @@ the last one after a restart from the checkpoint, and the final state is compare
 import os
 import time
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.pose import distance_3d
 from wayline.operators.ordered import later_than_before, positions, step_lengths
 from wayline.operators.poses import kept_poses
 
@@ -90,7 +89,3 @@ def latest_position(messages: DataFrame) -> DataFrame:
     return last.select("senderName", *[F.col(f"k.{c}").alias(c) for c in
                                        ["secs", "nanoSecs", "seq", *XYZ, "timestampKafkaIn", "location"]])
 
-
-def pairwise_distance(a: DataFrame, b: DataFrame):
-    """Distance between two points given as structs with x, y, z (used by tests and streaming state)."""
-    return distance_3d(a["x"], a["y"], a["z"], b["x"], b["y"], b["z"])

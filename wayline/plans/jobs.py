@@ -23,7 +23,6 @@ from wayline.session import work_dir
 from wayline.sources import archive
 from wayline.sources.feeds import decode_messages
 from wayline.sources.tables import stream_table
-from wayline.sources.topics import Topic, read_topic
 from wayline.streaming import signal as st
 from wayline.streaming import trajectory as sd
 from wayline.streaming.changelog import run_to_end
@@ -107,7 +106,3 @@ def batch_layer(spark: SparkSession, tables_dir: str, deployment: str = "site-a"
     paths = run_batch_layer(spark, stream_table(spark, tables_dir, "sensor_messages"), layout, fmt="parquet")
     return spark.read.parquet(paths["odomDist"])
 
-
-def subscribe(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Raw records of a topic (broker or offline folder)."""
-    return read_topic(spark, topic)

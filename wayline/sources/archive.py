@@ -8,11 +8,9 @@ failed run loses nothing and a rerun with no new input changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.clock import format_epoch, minute_bucket
-from wayline.schemas import SENSOR_MESSAGE
 from wayline.sources.formats import resolve
 
 ARCHIVE_COLUMNS = ["timestampKafkaIn", "senderName", "location", "odomData", "wifiData", "timestampFind",
@@ -64,6 +62,3 @@ def write_view(df: DataFrame, path: str, fmt: str = "json") -> None:
     """Replace a batch view (JSON lines by default, as the serving tier ingests them)."""
     df.write.mode("overwrite").format(resolve(df.sparkSession, fmt)).save(path)
 
-
-def archive_schema():
-    return SENSOR_MESSAGE

@@ -31,16 +31,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
                  ) -> DataFrame:
     """The same table as a file stream: new files under the folder are picked up as they land.
 
-    A table may be a single file or a folder of part files; the stream watches the table's folder for
-    files matching the table name when it is a single file, otherwise the table folder itself.
+    A table stored as a folder of part files is streamed from that folder. A table stored as one file is
+    streamed from the folder holding it, restricted to files of that name.
     """
-    import os
-
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
