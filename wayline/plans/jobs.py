@@ -41,7 +41,7 @@ def start_speed_layer(messages: DataFrame, layout: Layout, trigger: dict | None
                       layout.topic("odomClean"), trig),
         st.start_stats(messages, layout.store("wifiStats"), layout.checkpoint("wifiStats"), layout.topic("wifiStats"),
                        trig),
-        sd.start_exact_distance(messages, layout.store("poses"), layout.store("odomDist"),
+        sd.start_exact_distance(messages, layout.store("exactDistance"), layout.store("odomDist"),
                                 layout.checkpoint("odomDist"), layout.topic("odomDist"), trig),
     ]
 

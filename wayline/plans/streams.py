@@ -52,8 +52,8 @@ def stream_odometry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_path_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distance kept current; the last changelog row per robot."""
     lay = _layout(spark, "stream-path-distance")
-    q = sd.start_exact_distance(stream_table(spark, tables_dir, MESSAGES), lay.store("poses"), lay.store("odomDist"),
-                                lay.checkpoint("odomDist"), lay.topic("odomDist"))
+    q = sd.start_exact_distance(stream_table(spark, tables_dir, MESSAGES), lay.store("exactDistance"),
+                                lay.store("odomDist"), lay.checkpoint("odomDist"), lay.topic("odomDist"))
     run_to_end(q)
     return sd.current_distance(spark, lay.store("odomDist"))
 

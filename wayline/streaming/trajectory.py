@@ -1,9 +1,9 @@
 """Streaming distance travelled.
 
-* Exact: poses are stored per trigger and the distance of every robot the trigger touched is recomputed
-  from its stored poses in device-time order, so a late pose lands in its place. State grows with history,
-  as exactness requires; the recomputation is the chunked batch operator, so no robot's history must fit
-  in one task.
+* Exact: poses are stored per trigger, and a one-row state per robot extends the total while poses come
+  in device-time order; a robot that receives a late pose is recomputed from its stored poses, so the pose
+  lands in its place. The store grows with history, as exactness requires; the recomputation is the
+  chunked batch operator, so no robot's history must fit in one task.
 * Arrival order: constant state per robot (running total, last point, latest time), kept as a small state
   table versioned per trigger; each trigger's poses are appended after those of earlier triggers.
 * Bounded: as exact, but poses behind a watermark on device time are folded into a fixed total and dropped
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.pose import distance_3d
-from wayline.operators.ordered import step_lengths
+from wayline.operators.ordered import path_lengths, step_lengths
 from wayline.operators.poses import kept_poses
-from wayline.operators.trajectory import ARRIVAL_ORDER, DEVICE_ORDER, path_distance_of
+from wayline.operators.trajectory import ARRIVAL_ORDER, DEVICE_ORDER
 from wayline.sources.topics import Topic, publish_batch
 from wayline.streaming.changelog import batches, current_state, read_changelog, write_batch
 
@@ -33,18 +33,59 @@ def distance_messages(changes: DataFrame) -> DataFrame:
 
 def start_exact_distance(stream: DataFrame, store: str, changelog: str, checkpoint: str, topic: Topic | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep each robot's device-time distance current; emit the robots each trigger changed."""
+    """Keep each robot's device-time distance current; emit the robots each trigger changed.
+
+    Poses are stored per trigger. A one-row state per robot holds its total, last point and last device-time
+    key. When all of a robot's new poses come after its last key (the common case) the total grows by the
+    link to the new poses and their own path, at the cost of the trigger alone. A robot that received a
+    late pose is recomputed from its stored poses with the chunked batch operator, so the pose lands in
+    its place.
+    """
+    order_key = F.struct(*[F.col(c) for c in DEVICE_ORDER])
+
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        write_batch(kept_poses(df, POSE_KEEP), store, batch_id)
-        stored = spark.read.parquet(store).where(F.col("batchId") <= batch_id)
-        touched = stored.where(F.col("batchId") == batch_id).select("senderName").distinct()
-        history = stored.join(touched, on="senderName", how="left_semi")
-        changes = path_distance_of(history, DEVICE_ORDER).persist()
+        state = f"{store}/state"
+        poses = f"{store}/poses"
+        write_batch(kept_poses(df, POSE_KEEP), poses, batch_id)
+        new = spark.read.parquet(poses).where(F.col("batchId") == batch_id).drop("batchId")
+        seg = (path_lengths(new, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn", with_ends=True)
+               .join(new.groupBy("senderName").agg(F.min(order_key).alias("minKey"), F.max(order_key).alias("maxKey")),
+                     on="senderName", how="inner"))
+        prev = _previous_state(spark, state, batch_id)
+        if prev is None:
+            updated = seg.select("senderName", F.col("distance").alias("total"), "last",
+                                 F.col("maxKey").alias("lastKey"), "latest")
+            untouched = None
+        else:
+            j = seg.alias("s").join(prev.alias("p"), on="senderName", how="left")
+            in_order = F.col("p.lastKey").isNull() | (F.col("s.minKey") >= F.col("p.lastKey"))
+            link = distance_3d(F.col("p.last.x"), F.col("p.last.y"), F.col("p.last.z"),
+                               F.col("s.first.x"), F.col("s.first.y"), F.col("s.first.z"))
+            appended = j.where(in_order).select(
+                "senderName",
+                (F.coalesce(F.col("p.total"), F.lit(0.0)) + F.coalesce(link, F.lit(0.0))
+                 + F.col("s.distance")).alias("total"),
+                F.col("s.last").alias("last"), F.col("s.maxKey").alias("lastKey"),
+                F.greatest(F.col("s.latest"), F.col("p.latest")).alias("latest"))
+            late = j.where(~in_order).select("senderName")
+            history = (spark.read.parquet(poses).where(F.col("batchId") <= batch_id).drop("batchId")
+                       .join(late, on="senderName", how="left_semi"))
+            recomputed = (path_lengths(history, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn",
+                                       with_ends=True)
+                          .join(history.groupBy("senderName").agg(F.max(order_key).alias("lastKey")),
+                                on="senderName", how="inner")
+                          .select("senderName", F.col("distance").alias("total"), "last", "lastKey", "latest"))
+            updated = appended.unionByName(recomputed)
+            untouched = prev.join(seg.select("senderName"), on="senderName", how="left_anti")
+        updated = updated.persist()
+        full = updated if untouched is None else untouched.unionByName(updated)
+        full.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        changes = updated.select("senderName", F.col("latest").alias("timestamp"), F.col("total").alias("distance"))
         write_batch(changes, changelog, batch_id)
         if topic is not None:
             publish_batch(distance_messages(changes), topic, batch_id)
-        changes.unpersist()
+        updated.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
