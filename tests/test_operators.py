@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from wayline.functions.clock import format_epoch, hour_bucket, minute_bucket
 from wayline.functions.text import split_words
@@ -123,3 +124,18 @@ def test_latest_avg_is_last_room(spark):
     ])
     assert serving.wifi_latest_avg(stats, "r").first().avgWifi == -70.0
     assert serving.wifi_max(stats, "nobody").first().maxWifi is None
+
+
+def test_device_time_is_formatted_in_utc_whatever_the_session_zone(spark):
+    # 1741486254 is 2025-03-09T02:10:54Z, inside the hour Los Angeles skips for daylight saving
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("1741486254",), ("0",), ("253402300799",)], "t string")
+        got = [r[0] for r in df.select(format_epoch("t")).collect()]
+        assert got == ["03-09-2025 02:10:54", "01-01-1970 00:00:00", "12-31-9999 23:59:59"]
+        t = spark.createDataFrame([(datetime(2025, 3, 9, 2, 10, 54),)], "t timestamp_ntz")
+        hour = t.select(hour_bucket(F.col("t").cast("timestamp"))).first()[0]
+        assert hour is not None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Device time is formatted like this in the Wi-Fi readings view.
-DEVICE_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"
 # Epoch seconds of 9999-12-31T23:59:59Z, the last second a four-digit year can show.
 LAST_FOUR_DIGIT_SECOND = 253402300799
 
@@ -15,11 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_format(ts: Column | str, fmt: str) -> Column:
-    """Render a timestamp in UTC with a datetime pattern, independent of the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
-
-
 def epoch_seconds_text(text: Column | str, unit: str = "s") -> Column:
     """Whole epoch seconds from integer text (optionally signed); anything else gives NULL."""
     text = _col(text)
@@ -27,15 +20,23 @@ def epoch_seconds_text(text: Column | str, unit: str = "s") -> Column:
     return F.floor(number / F.lit(_UNIT_DIVISOR[unit])).cast("long") if unit != "s" else number
 
 
-def format_epoch(text: Column | str, unit: str = "s", fmt: str = DEVICE_TIME_FORMAT) -> Column:
-    """Device time text → formatted UTC time. Non-integer text, or a time outside years 1970–9999, gives NULL.
+def format_epoch(text: Column | str, unit: str = "s") -> Column:
+    """Device time text → ``MM-dd-yyyy HH:mm:ss`` in UTC. Non-integer text, or a time outside years
+    1970–9999, gives NULL.
 
     ``unit`` says how the text counts time (``s``, ``ms`` or ``us``); devices that report milliseconds need
-    ``unit="ms"``, otherwise their times fall far outside the valid years and come out NULL.
+    ``unit="ms"``, otherwise their times fall far outside the valid years and come out NULL. The text is
+    built from whole days and seconds of day, so no session time zone (or its daylight-saving gaps) enters.
     """
     secs = epoch_seconds_text(text, unit)
     in_range = (secs >= 0) & (secs <= LAST_FOUR_DIGIT_SECOND)
-    return F.when(in_range, utc_format(F.timestamp_seconds(secs), fmt))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(secs / F.lit(86400)).cast("int")).cast("string")
+    of_day = F.pmod(secs, F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(of_day / 3600).cast("int"),
+                            F.floor(F.pmod(of_day, F.lit(3600)) / 60).cast("int"), F.pmod(of_day, F.lit(60)).cast("int"))
+    text_out = F.concat(F.substring(day, 6, 2), F.lit("-"), F.substring(day, 9, 2), F.lit("-"), F.substring(day, 1, 4),
+                        F.lit(" "), clock)
+    return F.when(in_range, text_out)
 
 
 def device_seconds(text: Column | str) -> Column:
