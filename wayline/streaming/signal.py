@@ -95,36 +95,63 @@ def start_windowed_stats(stream: DataFrame, path: str, checkpoint: str, size: st
 
 
 def start_running_average(stream: DataFrame, store: str, values: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          bucket_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
     """Keep the global running average current; a late reading revises every later reading.
 
-    Readings are stored per trigger, so no reading is lost when a late one arrives. After each trigger the
-    running values are recomputed over the stored readings with the chunked running sum (no single task
-    holds the history) and written as version ``<id>``; a retried trigger rewrites its own version.
+    Readings and running values are kept per broker-time bucket (``bucket_seconds``). A trigger stores its
+    readings, then recomputes the buckets from its earliest reading's bucket onward: their readings get
+    running values (chunked RANGE-frame sums) offset by the totals of all earlier buckets, which come from
+    a small per-bucket totals table. Earlier buckets are untouched, so a trigger of in-order readings costs
+    its own bucket, not the history. Recomputed buckets are written as version ``<id>``; the current values
+    of a bucket are its latest version, so a retried trigger simply rewrites its own version.
     """
+    width = bucket_seconds * 1000
+
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         readings = (df.select("timestampKafkaIn", "senderName", "kafkaPartition", "kafkaOffset",
                               scan_mean("wifiData").alias("wifiAvg"))
-                    .where(F.col("wifiAvg").isNotNull()))
-        write_batch(readings, store, batch_id)
-        everything = spark.read.parquet(store).where(F.col("batchId") <= batch_id).drop("batchId")
-        totals = _running(everything)
-        totals.write.mode("overwrite").parquet(f"{values}/version={batch_id}")
+                    .where(F.col("wifiAvg").isNotNull())
+                    .withColumn("bucket", F.floor(F.unix_millis("timestampKafkaIn") / F.lit(width)).cast("long")))
+        readings.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batchId={batch_id}")
+        first = spark.read.parquet(f"{store}/batchId={batch_id}").agg(F.min("bucket")).first()[0]
+        if first is None:
+            return
+        stored = spark.read.parquet(store).where((F.col("batchId") <= batch_id) & (F.col("bucket") >= first))
+        totals = stored.groupBy("bucket").agg(F.sum("wifiAvg").alias("sum"), F.count("wifiAvg").alias("count"))
+        totals.write.mode("overwrite").parquet(f"{values}/totals/version={batch_id}")
+        earlier = _latest_versions(spark, f"{values}/totals", batch_id).where(F.col("bucket") < first)
+        # totals of all earlier buckets, as scalar subqueries (one value each, computed by Spark)
+        base_sum = earlier.agg(F.coalesce(F.sum("sum"), F.lit(0.0))).scalar()
+        base_cnt = earlier.agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+        running = _running(stored.drop("batchId").select("bucket", "timestampKafkaIn", "senderName",
+                                                         "kafkaPartition", "kafkaOffset", "wifiAvg"))
+        out = running.select(
+            "bucket", "timestamp", "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg",
+            (F.col("runningSum") + base_sum).alias("runningSum"),
+            (F.col("runningCount") + base_cnt).cast("long").alias("runningCount"))
+        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{values}/rows/version={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _latest_versions(spark: SparkSession, folder: str, upto: int) -> DataFrame:
+    """Rows of the latest version (at most ``upto``) of every bucket in a bucket-versioned table."""
+    rows = spark.read.parquet(folder).where(F.col("version") <= upto)
+    latest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
+    return rows.join(latest, on=["bucket", "version"], how="left_semi")
+
+
 def _running(readings: DataFrame) -> DataFrame:
     with_ms = readings.withColumn("_ms", F.unix_millis("timestampKafkaIn"))
     totals = running_totals(with_ms, [], "_ms", "wifiAvg")
-    return totals.select(F.col("timestampKafkaIn").alias("timestamp"), "senderName", "kafkaPartition",
-                         "kafkaOffset", "wifiAvg", "runningSum", "runningCount",
-                         (F.col("runningSum") / F.col("runningCount")).alias("runningAvg"))
+    return totals.select("bucket", F.col("timestampKafkaIn").alias("timestamp"), "senderName", "kafkaPartition",
+                         "kafkaOffset", "wifiAvg", "runningSum", "runningCount")
 
 
 def current_running_average(spark: SparkSession, values: str) -> DataFrame:
-    """The stored running values of the latest trigger."""
-    latest = spark.read.parquet(values).agg(F.max("version")).scalar()
-    return spark.read.parquet(values).where(F.col("version") == latest).drop("version")
+    """The stored running values: every bucket's latest version."""
+    rows = _latest_versions(spark, f"{values}/rows", 1 << 62)
+    return rows.select("timestamp", "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg", "runningSum",
+                       "runningCount", (F.col("runningSum") / F.col("runningCount")).alias("runningAvg"))
