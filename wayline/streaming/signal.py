@@ -113,10 +113,10 @@ def start_running_average(stream: DataFrame, store: str, values: str, checkpoint
                               scan_mean("wifiData").alias("wifiAvg"))
                     .where(F.col("wifiAvg").isNotNull())
                     .withColumn("bucket", F.floor(F.unix_millis("timestampKafkaIn") / F.lit(width)).cast("long")))
+        if readings.isEmpty():
+            return
         readings.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batchId={batch_id}")
         first = spark.read.parquet(f"{store}/batchId={batch_id}").agg(F.min("bucket")).first()[0]
-        if first is None:
-            return
         stored = spark.read.parquet(store).where((F.col("batchId") <= batch_id) & (F.col("bucket") >= first))
         totals = stored.groupBy("bucket").agg(F.sum("wifiAvg").alias("sum"), F.count("wifiAvg").alias("count"))
         totals.write.mode("overwrite").parquet(f"{values}/totals/version={batch_id}")
