@@ -10,7 +10,7 @@ MESSAGES = "sensor_messages"
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with messages landed twice reduced to one copy per broker position."""
-    return ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES))
+    return ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,17 +20,17 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_clock_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per robot, broker time minus device time."""
-    return ops.device_clock_lag(read_table(spark, tables_dir, MESSAGES))
+    return ops.device_clock_lag(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and poses per robot per broker minute."""
-    return ops.message_rate_per_minute(read_table(spark, tables_dir, MESSAGES))
+    return ops.message_rate_per_minute(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest broker time in the archive."""
-    return ops.high_water_mark(read_table(spark, tables_dir, MESSAGES))
+    return ops.high_water_mark(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def profile_views(spark: SparkSession, tables_dir: str) -> DataFrame:

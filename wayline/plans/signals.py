@@ -10,22 +10,22 @@ MESSAGES = "sensor_messages"
 
 def wifi_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-message mean signal with formatted device time."""
-    return signal.wifi_readings(read_table(spark, tables_dir, MESSAGES))
+    return signal.wifi_readings(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def wifi_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal statistics per robot and room."""
-    return signal.wifi_stats(read_table(spark, tables_dir, MESSAGES))
+    return signal.wifi_stats(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def hourly_wifi_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal statistics per robot, room and broker hour."""
-    return signal.hourly_wifi_stats(read_table(spark, tables_dir, MESSAGES))
+    return signal.hourly_wifi_stats(read_table(spark, tables_dir, MESSAGES, heavy=False))
 
 
 def windowed_wifi_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signal statistics per robot and room in 10-second broker-time windows."""
-    return signal.windowed_wifi_stats(read_table(spark, tables_dir, MESSAGES), 10)
+    return signal.windowed_wifi_stats(read_table(spark, tables_dir, MESSAGES, heavy=False), 10)
 
 
 def running_average(spark: SparkSession, tables_dir: str) -> DataFrame:

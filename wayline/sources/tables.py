@@ -22,9 +22,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = True) -> DataFrame:
+    """Batch read of one table; Catalyst prunes columns and pushes filters into the scan.
+
+    ``heavy`` says the job does costly per-row work (JSON parsing), worth spreading a single-task scan
+    over the cores for; light jobs (a projection, a partially aggregated group-by) read the table as is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if heavy else df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
