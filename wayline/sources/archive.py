@@ -51,9 +51,10 @@ def compact_archive(spark: SparkSession, landing: DataFrame, archive: str, check
 
     ``landing`` is a file stream over the landing area; its checkpoint records which files were consumed,
     so a second run, or a run that finds no new file, appends nothing. Each trigger's rows are packed into
-    ``files_per_batch`` files (default: Spark's shuffle partition count).
+    ``files_per_batch`` files (default: one per core, so a trigger writes in parallel without scattering
+    its rows over many small files; bound a trigger's size with ``maxFilesPerTrigger`` on ``landing``).
     """
-    n = files_per_batch or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files_per_batch or spark.sparkContext.defaultParallelism
     return (landing.repartition(n).writeStream.format(resolve(spark, fmt)).outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(archive))
 
