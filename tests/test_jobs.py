@@ -11,7 +11,7 @@ from wayline.operators.poses import pose_table
 from wayline.plans.jobs import VIEWS, run_batch_layer, start_speed_layer
 from wayline.plans.layout import Layout
 from wayline.schemas import SENSOR_MESSAGE
-from wayline.sources.archive import read_archive
+from wayline.sources.archive import read_archive, read_view
 from wayline.streaming import signal as st
 from wayline.streaming import trajectory as sd
 from wayline.streaming.changelog import run_to_end
@@ -51,6 +51,8 @@ def test_batch_layer_rerun_adds_nothing_and_replaces_views(spark, tmp_path):
     second = run_batch_layer(spark, landing(spark), lay, fmt="parquet")
     assert first == second and set(first) == set(VIEWS)
     assert sorted(glob.glob(f"{lay.archive}/*.parquet")) == archived
-    assert spark.read.parquet(first["wifiData"]).count() == messages.count()
-    assert spark.read.parquet(first["lastSeen"]).first()[0] == messages.agg(F.max("timestampKafkaIn")).first()[0]
-    assert_same_rows(spark.read.parquet(first["odomDist"]), trajectory.path_distance(messages).toArrow())
+    assert read_view(spark, first["wifiData"], "parquet").count() == messages.count()
+    assert read_view(spark, first["lastSeen"], "parquet").first()[0] == messages.agg(F.max("timestampKafkaIn")).first()[0]
+    assert_same_rows(read_view(spark, first["odomDist"], "parquet"), trajectory.path_distance(messages).toArrow())
+    # both runs are kept; readers see the newest
+    assert len(glob.glob(f"{first['odomDist']}/run=*")) == 2

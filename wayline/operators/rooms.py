@@ -46,8 +46,9 @@ class RoomModel:
     fallback: str | None
 
     def save(self, path: str) -> None:
-        self.fingerprints.write.mode("overwrite").parquet(f"{path}/fingerprints")
-        self.rooms.withColumn("fallback", F.lit(self.fallback)).write.mode("overwrite").parquet(f"{path}/rooms")
+        """Write the model under ``path``, which must not exist yet."""
+        self.fingerprints.write.mode("errorifexists").parquet(f"{path}/fingerprints")
+        self.rooms.withColumn("fallback", F.lit(self.fallback)).write.mode("errorifexists").parquet(f"{path}/rooms")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> RoomModel:

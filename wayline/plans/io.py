@@ -89,7 +89,7 @@ def serving_ingest(spark: SparkSession, tables_dir: str, deployment: str = "site
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every failing message, whole, to a quarantine table; return the failures with their rules."""
     lay = Layout(work_dir(spark, "quarantine"))
-    msg_ops.quarantine_messages(read_table(spark, tables_dir, MESSAGES), whole=True).write.mode("overwrite") \
+    msg_ops.quarantine_messages(read_table(spark, tables_dir, MESSAGES), whole=True).write.mode("errorifexists") \
         .parquet(lay.view("quarantine"))
     return spark.read.parquet(lay.view("quarantine")).select(
         "kafkaPartition", "kafkaOffset", "timestampKafkaIn", "senderName", "reasons")
@@ -98,13 +98,13 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the de-duplicated archive and read it back."""
     lay = Layout(work_dir(spark, "dedupe"))
-    msg_ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES)).write.mode("overwrite").parquet(lay.archive)
+    msg_ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES)).write.mode("errorifexists").parquet(lay.archive)
     return spark.read.parquet(lay.archive).select(*msg_ops.MESSAGE_COLUMNS)
 
 
 def high_water_mark_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the high-water mark as a one-row view and read it back."""
     lay = Layout(work_dir(spark, "high-water-mark"))
-    archive.write_view(msg_ops.high_water_mark(read_table(spark, tables_dir, MESSAGES)), lay.view("lastSeen"),
-                       "parquet")
-    return spark.read.parquet(lay.view("lastSeen"))
+    archive.write_view(msg_ops.high_water_mark(read_table(spark, tables_dir, MESSAGES, heavy=False)),
+                       lay.view("lastSeen"), "parquet")
+    return archive.read_view(spark, lay.view("lastSeen"), "parquet")

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,15 +85,17 @@ def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt
     """Compact, then rebuild every batch view from the whole archive. Returns the view paths.
 
     Each view is one job over the archive; the archive read is pruned to the columns each view needs.
+    All views of one run share a run id, and readers (``read_view``) see the newest run of each view.
     """
     run_to_end(archive.compact_archive(spark, landing, layout.archive, layout.checkpoint("compact")))
     messages = archive.read_archive(spark, layout.archive, schema=SENSOR_MESSAGE)
     paths = {v: layout.view(v) for v in VIEWS}
-    archive.write_view(msg_ops.high_water_mark(messages), paths["lastSeen"], fmt)
-    archive.write_view(sig_ops.wifi_readings(messages), paths["wifiData"], fmt)
-    archive.write_view(sig_ops.wifi_stats(messages), paths["wifiStats"], fmt)
-    archive.write_view(pose_table(messages), paths["odomClean"], fmt)
-    archive.write_view(traj_ops.path_distance(messages), paths["odomDist"], fmt)
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    archive.write_view(msg_ops.high_water_mark(messages), paths["lastSeen"], fmt, run)
+    archive.write_view(sig_ops.wifi_readings(messages), paths["wifiData"], fmt, run)
+    archive.write_view(sig_ops.wifi_stats(messages), paths["wifiStats"], fmt, run)
+    archive.write_view(pose_table(messages), paths["odomClean"], fmt, run)
+    archive.write_view(traj_ops.path_distance(messages), paths["odomDist"], fmt, run)
     return paths
 
 
@@ -104,5 +108,5 @@ def batch_layer(spark: SparkSession, tables_dir: str, deployment: str = "site-a"
     """
     layout = Layout(root or work_dir(spark, "batch-layer"), deployment)
     paths = run_batch_layer(spark, stream_table(spark, tables_dir, "sensor_messages"), layout, fmt="parquet")
-    return spark.read.parquet(paths["odomDist"])
+    return archive.read_view(spark, paths["odomDist"], "parquet")
 

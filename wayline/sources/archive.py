@@ -7,7 +7,10 @@ failed run loses nothing and a rerun with no new input changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.clock import format_epoch, minute_bucket
@@ -59,7 +62,21 @@ def compact_archive(spark: SparkSession, landing: DataFrame, archive: str, check
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(archive))
 
 
-def write_view(df: DataFrame, path: str, fmt: str = "json") -> None:
-    """Replace a batch view (JSON lines by default, as the serving tier ingests them)."""
-    df.write.mode("overwrite").format(resolve(df.sparkSession, fmt)).save(path)
+def write_view(df: DataFrame, path: str, fmt: str = "json", run: str | None = None) -> str:
+    """Write a new version of a batch view (JSON lines by default, as the serving tier ingests them).
+
+    Each run writes its own folder ``run=<id>`` under the view (``id`` sortable, newest last), and readers
+    take the newest run, so a view is replaced without deleting the previous one while it may be read.
+    Returns the run folder.
+    """
+    run_id = run or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    target = f"{path}/run={run_id}"
+    df.write.mode("errorifexists").format(resolve(df.sparkSession, fmt)).save(target)
+    return target
+
 
+def read_view(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """The newest run of a batch view."""
+    runs = spark.read.format(resolve(spark, fmt)).option("basePath", path).load(path)
+    newest = runs.agg(F.max("run")).scalar()
+    return runs.where(F.col("run") == newest).drop("run")

@@ -57,8 +57,11 @@ def write_messages(df: DataFrame, topic: Topic, batch_id: int | None = None) ->
          .option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name).save())
         return
     out = df.select(F.col("value").cast("string").alias("value"))
-    target = topic.folder if batch_id is None else f"{topic.folder}/batch={batch_id}"
-    out.write.mode("overwrite").text(target)
+    if batch_id is None:
+        out.write.mode("append").text(topic.folder)  # a topic only grows
+    else:
+        # a retried trigger replaces the messages its failed attempt may have left
+        out.write.mode("overwrite").text(f"{topic.folder}/batch={batch_id}")
 
 
 def publish_batch(df: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
