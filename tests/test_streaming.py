@@ -136,3 +136,18 @@ def test_bounded_distance_keeps_only_recent_poses_open(spark, replay):
     got = sd.current_distance(spark, lay.store("d"))
     assert got.where(F.col("distance") < 0).count() == 0
     assert got.count() == trajectory.path_distance(spark.read.parquet(f"{folder}/sensor_messages.parquet")).count()
+
+
+def test_publish_stream_sends_each_changed_row(spark, replay):
+    from wayline.streaming.sinks import print_stream, publish_stream
+
+    folder, landing, held, lay = replay
+    topic = lay.topic("wifiStats")
+    run_twice(lambda: publish_stream(st.stats_changelog(stream(spark, landing)), topic, lay.checkpoint("pub")),
+              landing, held)
+    sent = spark.read.text(topic.folder)
+    assert sent.count() > 0
+    parsed = sent.select(F.from_json("value", "senderName string, readings bigint").alias("v"))
+    assert parsed.where(F.col("v.senderName").isNull()).count() == 0
+    shown = print_stream(st.stats_changelog(stream(spark, landing)), trigger={"availableNow": True})
+    run_to_end(shown)
