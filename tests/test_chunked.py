@@ -121,3 +121,24 @@ def test_dwell_time_crosses_chunk_boundaries(many_chunks):
     assert got.keys() == expected.keys()
     for k, (secs, n) in expected.items():
         assert got[k][1] == n and got[k][0] == pytest.approx(secs)
+
+
+def test_chunks_agree_when_ranges_are_sampled(many_chunks):
+    """Large enough that each range exchange samples its bounds instead of reading every key."""
+    from pyspark.sql import functions as F
+
+    n = 60000
+    rows = (many_chunks.range(n).repartition(8)
+            .select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 3).cast("string"))).alias("g"),
+                    ((F.col("id") * 7919) % 100003).alias("t"), F.lit(1.0).alias("v")))
+    numbered = ordered.positions(rows, ["g"], ["t"], name="step")
+    check = numbered.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("step").alias("d"),
+                                      F.min("step").alias("lo"), F.max("step").alias("hi")).collect()
+    for r in check:
+        assert r.n == r.d == r.hi and r.lo == 1
+    totals = ordered.running_totals(rows, ["g"], "t", "v")
+    bad = totals.where(F.col("runningCount") != F.col("runningSum").cast("long")).count()
+    assert bad == 0
+    per_group = {r.g: r.n for r in check}
+    top = totals.groupBy("g").agg(F.max("runningCount").alias("m")).collect()
+    assert {r.g: r.m for r in top} == per_group

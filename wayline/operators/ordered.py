@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.pose import distance_3d
+from wayline.session import shared_root
 
 CHUNK = "_chunk"
 
@@ -27,6 +28,17 @@ def chunked(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame
     return df.repartitionByRange(*by, *order).withColumn(CHUNK, F.spark_partition_id())
 
 
+def chunked_once(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``chunked``, materialised once in the shared checkpoint folder, for operators that read it twice.
+
+    The range bounds come from a sample, and two range exchanges sample separately, so two branches built
+    on ``chunked`` could cut different chunks. Checkpointing makes the chunk a stored column that every
+    branch reads alike; it also cuts the lineage, so a lost executor does not recompute the parse.
+    """
+    shared_root(df.sparkSession)
+    return chunked(df, by, order).checkpoint(eager=True)
+
+
 def _chunk_window(by: Sequence[str], order: Sequence[str]) -> Window:
     return Window.partitionBy(*by, CHUNK).orderBy(*order)
 
@@ -92,12 +104,10 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
         return path_lengths(points, by, order, xyz, latest, with_ends)
     x, y, z = xyz
     carried = [F.col(latest).alias("_latest")] if latest else [F.lit(None).alias("_latest")]
-    rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order},
-                                 (bucket if bucket is not None else F.lit(None)).alias("_bucket"), *carried),
-                   by, order)
+    rows = chunked_once(points.select(*by, *order, *{c: None for c in xyz if c not in order},
+                                      (bucket if bucket is not None else F.lit(None)).alias("_bucket"), *carried),
+                        by, order)
     w = _chunk_window(by, order)
-    # Both branches below read every column of ``rows``, so their inputs are the same plan and Spark
-    # computes the range exchange (and the parse under it) once, reusing it for the second branch.
     steps = rows.select(
         *by, CHUNK, "_bucket", "_latest",
         distance_3d(F.lag(x).over(w), F.lag(y).over(w), F.lag(z).over(w), F.col(x), F.col(y), F.col(z))
@@ -133,17 +143,11 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
     return total if bucket is None else total.withColumnRenamed("_bucket", "bucket")
 
 
-def _all_columns(df: DataFrame) -> Column:
-    """A non-NULL value that reads every column, so a branch that only counts rows still reads the same
-    columns as its sibling branch and the exchange under both is computed once."""
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
-
-
 def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "step") -> DataFrame:
     """Number each group's rows 1, 2, 3, ... in ``order``; rows equal in ``order`` get distinct numbers."""
-    parts = chunked(rows, by, order)
+    parts = chunked_once(rows, by, order)
     local = parts.withColumn("_pos", F.row_number().over(_chunk_window(by, order)))
-    counts = parts.groupBy(*by, CHUNK).agg(F.count(_all_columns(parts)).alias("_n"))
+    counts = parts.groupBy(*by, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, CHUNK, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, on=[*by, CHUNK], how="inner")
@@ -156,12 +160,11 @@ def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) ->
     Adds ``runningSum`` and ``runningCount``. Within a chunk a RANGE frame does the work; earlier chunks
     contribute their totals through a small prefix-sum table joined back on (group, chunk).
     """
-    parts = chunked(rows, by, [time])
+    parts = chunked_once(rows, by, [time])
     frame = _chunk_window(by, [time]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = (parts.withColumn("_sum", F.sum(value).over(frame))
              .withColumn("_cnt", F.count(value).over(frame)))
-    totals = parts.groupBy(*by, CHUNK).agg(F.sum(value).alias("_tsum"), F.count(value).alias("_tcnt"),
-                                           F.count(_all_columns(parts)).alias("_reads_all"))
+    totals = parts.groupBy(*by, CHUNK).agg(F.sum(value).alias("_tsum"), F.count(value).alias("_tcnt"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*by, CHUNK,
                            F.coalesce(F.sum("_tsum").over(w), F.lit(0.0)).alias("_bsum"),
@@ -176,11 +179,11 @@ def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) ->
 def later_than_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], stamp: Sequence[str],
                       name: str = "late") -> DataFrame:
     """Flag rows whose ``stamp`` is strictly below the largest ``stamp`` of an earlier row in ``order``."""
-    parts = chunked(rows, by, order)
+    parts = chunked_once(rows, by, order)
     key = F.struct(*[F.col(c) for c in stamp])
     prior = F.max(key).over(_chunk_window(by, order).rowsBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_prior", prior).withColumn("_key", key)
-    maxima = parts.groupBy(*by, CHUNK).agg(F.max(key).alias("_cmax"), F.count(_all_columns(parts)).alias("_reads_all"))
+    maxima = parts.groupBy(*by, CHUNK).agg(F.max(key).alias("_cmax"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
     before = maxima.select(*by, CHUNK, F.max("_cmax").over(w).alias("_bmax"))
     joined = local.join(before, on=[*by, CHUNK], how="inner")
@@ -196,7 +199,7 @@ def gaps_to_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], time:
     Inside a chunk the next row comes from ``lead``; a chunk's last row takes the first row of the group's
     next chunk, found through a small table of per-chunk first times.
     """
-    parts = chunked(rows, by, order)
+    parts = chunked_once(rows, by, order)
     w = _chunk_window(by, order)
     local = (parts.withColumn("_next", F.lead(time).over(w))
              .withColumn("_rn", F.row_number().over(w)))
