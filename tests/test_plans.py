@@ -45,9 +45,12 @@ def test_no_python_in_batch_plans(spark, capsys, name):
 
 @pytest.mark.parametrize("name", ORDERED)
 def test_ordered_work_is_range_partitioned(spark, capsys, name):
-    """Order-dependent jobs cut each robot's rows into range chunks instead of one window per robot."""
+    """Order-dependent jobs cut each robot's rows into range chunks instead of one window per robot: the
+    plan ranges its input (or reads the checkpointed chunks), and every window involves the chunk."""
     plan = plan_of(BATCH[name](spark, f"{data_root()}/sf0.001"), capsys)
-    assert "rangepartitioning(" in plan
+    assert "rangepartitioning(" in plan or "ExistingRDD" in plan
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows and all("_chunk" in line for line in windows)
 
 
 def test_trajectory_scan_reads_only_what_it_needs(spark, capsys):
