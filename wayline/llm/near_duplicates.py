@@ -30,7 +30,7 @@ from wayline.llm.textscan import NOT_WHITE_SPACE, Slice, gram_starts, grams, lis
 SHINGLE = 5
 BUCKET_BITS = 14
 BLOCK = 512
-SKETCH_BITS = 256
+LEAST_BITS = 256
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +60,9 @@ def _set_id(s: np.ndarray) -> int:
 
 
 def _sketch(s: np.ndarray) -> bytes:
-    """For each of 256 classes of shingles, whether the set has an odd number of them."""
-    return np.packbits(np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """For each of 256 classes of shingles, or at least as many as the set has, whether it holds an odd number of them."""
+    bits = max(LEAST_BITS, 1 << len(s).bit_length())
+    return np.packbits(np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
 def shared_needed(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -156,8 +157,13 @@ def candidate_groups(docs: DataFrame, buckets: np.ndarray, percent: int) -> Data
     return dealt.mapInArrow(groups, "members array<long>").distinct()
 
 
-def _promising(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
-    """Which members may link with another one: sketches differ in at most as many bits as the sets in shingles."""
+def _promising(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which members may link with another one: sketches differ in at most as many bits as the sets in shingles.
+
+    Longer sketches are folded to the shortest; halves of a sketch add up to the sketch of half as many classes.
+    """
+    width = min(map(len, sketches)) // 8
+    sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint64).reshape(-1, width), axis=0) for s in sketches])
     out = np.zeros(len(sizes), dtype=bool)
     for i in range(len(sizes) - 1):
         differ = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1)
@@ -226,7 +232,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
             column = batch.column("members")
             flat, bounds = column.values, column.offsets.to_numpy()
             first, sizes = flat.field("first").to_numpy(zero_copy_only=False), flat.field("size").to_numpy(zero_copy_only=False)
-            sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_BITS // 64)
+            sketches = flat.field("sketch").to_pylist()
             kept = [np.sort(first[a:b][_promising(sizes[a:b], sketches[a:b], percent)]) for a, b in zip(bounds[:-1], bounds[1:])]
             kept = [k for k in kept if len(k)]
             yield pa.RecordBatch.from_arrays([lists(np.concatenate([np.zeros(0, dtype=np.int64), *kept]), np.array([len(k) for k in kept], dtype=np.int64), pa.int64())], ["members"])
