@@ -7,11 +7,12 @@ by relations between sets:
 * equal sets are one class with one answer;
 * the list of a shingle is ordered by set size and cut where the next set is too large for any before it; longer runs
   are compared block by block, and blocks too far apart in size are skipped;
-* equal groups of sets, which copies give for many shingles, are answered once;
-* within a group, a set's overlaps with all others are derived from those of the set before it, by the shingles in
+* equal groups of sets, which copies give for many shingles, are answered once. Groups whose sketches agree well enough
+  are joined to families, so each set is fetched for its family instead of for every shingle that it shares;
+* within a family, a set's overlaps with all others are derived from those of the set before it, by the shingles in
   which the two differ.
 
-Only links that join two groups are returned, so a group of n copies gives n - 1 links.
+Only links that join two parts of a family are returned, so n copies give n - 1 links.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.llm.components import connected_components
@@ -157,21 +158,29 @@ def candidate_groups(docs: DataFrame, buckets: np.ndarray, percent: int) -> Data
     return dealt.mapInArrow(groups, "members array<long>").distinct()
 
 
-def _promising(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
-    """Which members may link with another one: sketches differ in at most as many bits as the sets in shingles.
+def sketch_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that join all members of a group that may be similar, by position.
 
-    Longer sketches are folded to the shortest; halves of a sketch add up to the sketch of half as many classes.
+    Sketches differ in at most as many bits as the sets in shingles. Longer sketches are folded to the shortest; halves
+    of a sketch add up to the sketch of half as many classes.
     """
     width = min(map(len, sketches)) // 8
     sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint64).reshape(-1, width), axis=0) for s in sketches])
-    out = np.zeros(len(sizes), dtype=bool)
+    top, links = np.arange(len(sizes)), []
     for i in range(len(sizes) - 1):
         differ = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1)
-        both = sizes[i + 1 :] + sizes[i]
-        near = differ <= both - 2 * shared_needed(sizes[i + 1 :], sizes[i], percent)
-        out[i] |= near.any()
-        out[i + 1 :] |= near
-    return out
+        near = differ <= sizes[i + 1 :] + sizes[i] - 2 * shared_needed(sizes[i + 1 :], sizes[i], percent)
+        _join(top, i, i + 1 + np.flatnonzero(near), links)
+    return links
+
+
+def _join(top: np.ndarray, i: int, linked: np.ndarray, links: list[tuple[int, int]]) -> None:
+    """Add a link from ``i`` to each part that it is not connected with yet; ``top`` names everyone's part."""
+    parts, first = np.unique(top[linked], return_index=True)
+    for part, k in zip(parts.tolist(), first.tolist()):
+        if part != top[i]:
+            links.append((i, int(linked[k])))
+            top[top == part] = top[i]
 
 
 def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -200,12 +209,8 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     for i, terms_of in enumerate(own):
         overlaps = overlaps + held_by(np.setdiff1d(terms_of, before, True)) - held_by(np.setdiff1d(before, terms_of, True))
         before = terms_of
-        linked = np.flatnonzero(overlaps >= shared_needed(sizes, sizes[i], percent))
-        for root in np.unique(top[linked]).tolist():
-            if root != top[i]:
-                links.append((order[i], order[int(linked[top[linked] == root][0])]))
-                top[top == root] = top[i]
-    return links
+        _join(top, i, np.flatnonzero(overlaps >= shared_needed(sizes, sizes[i], percent)), links)
+    return [(order[i], order[j]) for i, j in links]
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -227,18 +232,24 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = candidate_groups(docs, buckets, percent).select(F.xxhash64("members").alias("group"), F.explode("members").alias("set_id"))
     gathered = members.join(classes, "set_id").groupBy("group").agg(F.collect_list(F.struct("first", "size", "sketch")).alias("members"))
 
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("members")
-            flat, bounds = column.values, column.offsets.to_numpy()
-            first, sizes = flat.field("first").to_numpy(zero_copy_only=False), flat.field("size").to_numpy(zero_copy_only=False)
-            sketches = flat.field("sketch").to_pylist()
-            kept = [np.sort(first[a:b][_promising(sizes[a:b], sketches[a:b], percent)]) for a, b in zip(bounds[:-1], bounds[1:])]
-            kept = [k for k in kept if len(k)]
-            yield pa.RecordBatch.from_arrays([lists(np.concatenate([np.zeros(0, dtype=np.int64), *kept]), np.array([len(k) for k in kept], dtype=np.int64), pa.int64())], ["members"])
-
-    groups = gathered.mapInArrow(promising, "members array<long>").distinct()
-    groups = written(groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("first")), "similar-groups")
+            flat, bounds, links = column.values, column.offsets.to_pylist(), []
+            first, sizes, sketches = flat.field("first").to_pylist(), flat.field("size").to_numpy(zero_copy_only=False), flat.field("sketch").to_pylist()
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                links += [(first[a + i], first[a + j]) for i, j in sketch_links(sizes[a:b], sketches[a:b], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*links) if links else ((), ()))], ["a", "b"])
+
+    families = connected_components(gathered.select("members").mapInArrow(similar, "a long, b long").distinct())
+    # A large family is compared two blocks at a time, in order of size.
+    family = Window.partitionBy("root")
+    blocks = families.join(classes, families["node"] == classes["first"]).select(
+        "root", "first", ((F.row_number().over(family.orderBy("size", "first")) - 1) / BLOCK).cast("int").alias("own"))
+    blocks = blocks.withColumn("last", F.max("own").over(family))
+    other = F.explode(F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), "last"), F.col("own"))))
+    groups = written(blocks.select("root", "first", "own", other.alias("other")).select(
+        F.struct("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("group"), "first"), "families")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
