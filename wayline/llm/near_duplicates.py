@@ -30,7 +30,9 @@ from wayline.llm.textscan import NOT_WHITE_SPACE, Slice, gram_starts, grams, lis
 
 SHINGLE = 5
 BUCKET_BITS = 14
+#: Sets of a shingle's list, and shingles of a family, that are compared with each other at once.
 BLOCK = 512
+FAMILY_BLOCK = 1 << 20
 LEAST_BITS = 256
 
 
@@ -242,33 +244,34 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*links) if links else ((), ()))], ["a", "b"])
 
     families = connected_components(gathered.select("members").mapInArrow(similar, "a long, b long").distinct())
-    # A large family is compared two blocks at a time, in order of size.
+    # A family with very many shingles is compared two blocks at a time, in order of size.
     family = Window.partitionBy("root")
     blocks = families.join(classes, families["node"] == classes["first"]).select(
-        "root", "first", ((F.row_number().over(family.orderBy("size", "first")) - 1) / BLOCK).cast("int").alias("own"))
+        "root", "first", ((F.sum("size").over(family.orderBy("size", "first").rowsBetween(Window.unboundedPreceding, 0)) - 1) / FAMILY_BLOCK).cast("int").alias("own"))
     blocks = blocks.withColumn("last", F.max("own").over(family))
     other = F.explode(F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), "last"), F.col("own"))))
-    groups = written(blocks.select("root", "first", "own", other.alias("other")).select(
-        F.struct("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("group"), "first"), "families")
+    groups = blocks.select("root", "first", "own", other.alias("other")).select("first", F.struct("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("group"))
+    needed = groups.groupBy(F.col("first").alias("member")).agg(F.collect_list("group").alias("groups"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("first").slice(part.first, len(part)), pa.array([s.tobytes() for s in _sets(part)], pa.binary())], ["first", "shingles"])
+                rows = [batch.column(c).slice(part.first, len(part)) for c in ("member", "groups")]
+                yield pa.RecordBatch.from_arrays([*rows, pa.array([s.tobytes() for s in _sets(part)], pa.binary())], ["member", "groups", "shingles"])
 
-    needed = groups.select("first").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("first"), "text").join(needed.hint("shuffle_hash"), "first", "left_semi")
-    sets = written(texts.mapInArrow(full_sets, "first long, shingles binary"), "candidate-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed.hint("shuffle_hash"), F.col("doc_id") == F.col("member"))
+    kind = "member long, groups array<struct<root:bigint,low:int,high:int>>, shingles binary"
+    sets = texts.select("member", "groups", "text").mapInArrow(full_sets, kind).select("member", F.explode("groups").alias("group"), "shingles")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in batch.column("sets"):
-                ids, found = group.values.field("first").to_pylist(), [np.frombuffer(s.as_py(), dtype=np.uint64) for s in group.values.field("shingles")]
+                ids, found = group.values.field("member").to_pylist(), [np.frombuffer(s.as_py(), dtype=np.uint64) for s in group.values.field("shingles")]
                 links = [(ids[i], ids[j]) for i, j in group_links(found, percent)] if len(ids) > 1 else []
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
-    together = groups.join(sets, "first").groupBy("group").agg(F.collect_list(F.struct("first", "shingles")).alias("sets"))
+    together = sets.groupBy("group").agg(F.collect_list(F.struct("member", "shingles")).alias("sets"))
     roots = connected_components(together.select("sets").mapInArrow(verify, "a long, b long").distinct())
     found = classes.join(roots, classes["first"] == roots["node"], "left").select("set_id", F.coalesce("root", "first").alias("component_id"))
     return (rows.join(found, "set_id", "left")
