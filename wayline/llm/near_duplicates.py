@@ -163,16 +163,20 @@ def candidate_groups(docs: DataFrame, buckets: np.ndarray, percent: int) -> Data
 def sketch_links(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
     """Links that join all members of a group that may be similar, by position.
 
-    Sketches differ in at most as many bits as the sets in shingles. Longer sketches are folded to the shortest; halves
-    of a sketch add up to the sketch of half as many classes.
+    Sketches differ in at most as many bits as the sets in shingles. The longer one of two is folded to the shorter:
+    halves of a sketch add up to the sketch of half as many classes.
     """
-    width = min(map(len, sketches)) // 8
-    sketches = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint64).reshape(-1, width), axis=0) for s in sketches])
+    order = np.argsort(sizes, kind="stable")
+    words = np.array([len(sketches[i]) // 8 for i in order])
     top, links = np.arange(len(sizes)), []
-    for i in range(len(sizes) - 1):
-        differ = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1)
-        near = differ <= sizes[i + 1 :] + sizes[i] - 2 * shared_needed(sizes[i + 1 :], sizes[i], percent)
-        _join(top, i, i + 1 + np.flatnonzero(near), links)
+    for width in np.unique(words).tolist():
+        start = int(np.searchsorted(words, width))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], dtype=np.uint64).reshape(-1, width), axis=0) for i in order[start:]])
+        for k in range(int((words == width).sum())):
+            own, others = order[start + k], order[start + k + 1 :]
+            differ = np.bitwise_count(folded[k + 1 :] ^ folded[k]).sum(axis=1)
+            near = differ <= sizes[others] + sizes[own] - 2 * shared_needed(sizes[others], sizes[own], percent)
+            _join(top, own, others[near & (percent * sizes[others] <= 100 * sizes[own])], links)
     return links
 
 
@@ -181,7 +185,7 @@ def _join(top: np.ndarray, i: int, linked: np.ndarray, links: list[tuple[int, in
     parts, first = np.unique(top[linked], return_index=True)
     for part, k in zip(parts.tolist(), first.tolist()):
         if part != top[i]:
-            links.append((i, int(linked[k])))
+            links.append((int(i), int(linked[k])))
             top[top == part] = top[i]
 
 
