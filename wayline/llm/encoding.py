@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 REMEMBERED = 500_000
+LETTERS = re.compile(rb"[a-z]+")
 
 
 class Encoder:
@@ -28,10 +31,24 @@ class Encoder:
         one = lambda s: self.library.encode(s, add_special_tokens=False).ids
         self.by_word = all(one(f"{s}Ab{s}b{s}") == one("ab") + one("b") for s in (" ", "\n", "\t", "\r", "\v", "\f", "  "))
         self.known: dict[bytes, bytes] = {}
+        suffix = json.loads(self.library.to_str())["model"].get("end_of_word_suffix")
+        self.ends_word = np.array([(self.library.id_to_token(i) or "").endswith(suffix) for i in range(self.library.get_vocab_size())]) if suffix else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[bytes], at_once: int = 256) -> dict[bytes, bytes]:
+        """Ids of each word. Words of letters alone go many at a time, as the last token of each is marked."""
+        letters = [w for w in words if LETTERS.fullmatch(w)] if self.ends_word is not None else []
+        found = {}
+        if letters:
+            joined = [b" ".join(letters[i : i + at_once]).decode() for i in range(0, len(letters), at_once)]
+            ids = b"".join(self._ids(joined))
+            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, dtype="<u4")]) + 1)).tolist()
+            found = {w: ids[a:b] for w, a, b in zip(letters, [0, *ends], ends)}
+        others = [w for w in words if w not in found]
+        return found | dict(zip(others, self._ids([w.decode() for w in others])))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._ids([t.decode() for t in texts])
@@ -43,11 +60,11 @@ class Encoder:
         # A comma or full stop after a letter is a token of its own.
         ended = {w for w in new if w[-1] in b",." and len(w) > 1 and 97 <= w[-2] <= 122}
         plain = list(((new - ended) | {w[:-1] for w in ended} | {b",", b"."}) - self.known.keys())
-        self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
+        self.known.update(self._word_ids(plain))
         known = self.known
         for w in ended:
             known[w] = known[w[:-1]] + known[w[-1:]]
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
 
 @lru_cache(maxsize=2)
