@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-REMEMBERED = 500_000
-LETTERS = re.compile(rb"[a-z]+")
+REMEMBERED = 1_000_000
 
 
 class Encoder:
@@ -39,15 +37,16 @@ class Encoder:
 
     def _word_ids(self, words: list[bytes], at_once: int = 256) -> dict[bytes, bytes]:
         """Ids of each word. Words of letters alone go many at a time, as the last token of each is marked."""
-        letters = [w for w in words if LETTERS.fullmatch(w)] if self.ends_word is not None else []
-        found = {}
-        if letters:
-            joined = [b" ".join(letters[i : i + at_once]).decode() for i in range(0, len(letters), at_once)]
-            ids = b"".join(self._ids(joined))
-            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, dtype="<u4")]) + 1)).tolist()
-            found = {w: ids[a:b] for w, a, b in zip(letters, [0, *ends], ends)}
-        others = [w for w in words if w not in found]
-        return found | dict(zip(others, self._ids([w.decode() for w in others])))
+        texts = [w.decode() for w in words]
+        letters = [t for t in texts if t.isalpha()] if self.ends_word is not None else []
+        ids = b"".join(self._ids([" ".join(letters[i : i + at_once]) for i in range(0, len(letters), at_once)]))
+        ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, dtype="<u4")]) + 1)).tolist() if letters else []
+        if len(ends) != len(letters):  # the library sees several words in what looks like one
+            letters, ends = [], []
+        found = {t: ids[a:b] for t, a, b in zip(letters, [0, *ends], ends)}
+        others = [t for t in texts if t not in found]
+        found.update(zip(others, self._ids(others)))
+        return dict(zip(words, map(found.__getitem__, texts)))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:

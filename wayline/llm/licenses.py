@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.llm.scratch import written
+
 # Usual notices, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -67,6 +69,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, lea
     lines = lines.where(F.lower("words").rlike("|".join(sorted(telling)))).select(*line, _terms(F.col("words")).alias("terms"))
     lines = lines.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(telling)))))
     counted = lines.select(*line, F.explode("terms").alias("term")).groupBy(*line, "term").agg(F.count("*").alias("n"))
+    counted = written(counted, "notice-terms")
 
     known = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
     parts_of = {t: [(n, w / norm[n]) for (n, u), w in weights.items() if u == t] for t in idf}
