@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Epoch seconds of 9999-12-31T23:59:59Z, the last second a four-digit year can show.
 LAST_FOUR_DIGIT_SECOND = 253402300799
 
+# Epoch seconds of 0001-01-01T00:00:00Z.
+FIRST_SECOND = -62135596800
+
 _UNIT_DIVISOR = {"s": 1, "ms": 1000, "us": 1000000}
 
 
@@ -16,7 +19,7 @@ def _col(c: Column | str) -> Column:
 def epoch_seconds_text(text: Column | str, unit: str = "s") -> Column:
     """Whole epoch seconds from integer text (optionally signed); anything else gives NULL."""
     text = _col(text)
-    number = F.when(text.rlike(r"^[+-]?[0-9]{1,19}$"), text.try_cast("long"))
+    number = F.when(text.rlike(r"^[+-]?[0-9]{1,19}\z"), text.try_cast("long"))
     return F.floor(number / F.lit(_UNIT_DIVISOR[unit])).cast("long") if unit != "s" else number
 
 
@@ -42,7 +45,13 @@ def format_epoch(text: Column | str, unit: str = "s") -> Column:
 def device_seconds(text: Column | str) -> Column:
     """Epoch seconds of a device clock that reports 1 to 10 ASCII digits, else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{1,10}$"), text.cast("long"))
+    return F.when(text.rlike(r"^[0-9]{1,10}\z"), text.cast("long"))
+
+
+def epoch_hour(seconds: Column | str) -> Column:
+    """The hour (UTC) of epoch seconds; NULL outside years 1 to 9999, as for a clock that counts microseconds."""
+    seconds = _col(seconds)
+    return F.when(seconds.between(FIRST_SECOND, LAST_FOUR_DIGIT_SECOND), F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))))
 
 
 def floor_time(ts: Column | str, seconds: int) -> Column:

@@ -1,8 +1,8 @@
 """JSON parsing that never mistakes a cut-off document for a shorter valid one, and parses each document once.
 
-``from_json`` returns partial results for truncated text (the nested objects read before the cut). A
-corrupt-record field added to the schema says whether the text was a complete, well-typed object; only then
-is the parsed struct kept.
+``from_json`` returns partial results for truncated text and ignores what follows a complete object. Each text
+is therefore parsed as the only element of an array: a cut-off text, or one with anything after its object,
+leaves no valid array of one element. A field of the wrong type is NULL by itself.
 
 Parsing happens inside ``transform`` over an array of texts, and the parsed structs reach the rows through
 ``explode``. Filters on the parsed fields then apply to the generated column; were the parse a plain
@@ -13,33 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
-
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    if CORRUPT in schema.fieldNames():
-        return schema
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-
-
-def _options(options: dict[str, str] | None) -> dict[str, str]:
-    opts = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    opts.update(options or {})
-    return opts
-
 
 def parse_each(texts: Column | str, schema: T.StructType, options: dict[str, str] | None = None) -> Column:
-    """Parse every text of an array with ``schema``; an element that is not one complete JSON object whose
-    fields all fit becomes NULL."""
+    """Parse every text of an array with ``schema``; an element that is not one complete JSON object becomes
+    NULL, as does a field that does not fit its type."""
     texts = F.col(texts) if isinstance(texts, str) else texts
-    full, opts = _with_corrupt(schema), _options(options)
-    parsed = F.transform(texts, lambda t: F.from_json(t, full, opts))
-    return F.transform(parsed, lambda p: F.when(p.isNotNull() & p[CORRUPT].isNull(), p.dropFields(CORRUPT)))
+    opts = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE", **(options or {})}
+    parsed = F.transform(texts, lambda t: F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), opts))
+    is_object = lambda t: F.ltrim(t, F.lit(" \t\r\n")).startswith("{")
+    return F.transform(F.arrays_zip(texts.alias("t"), parsed.alias("p")),
+                       lambda z: F.when((F.size(z["p"]) == 1) & is_object(z["t"]), F.get(z["p"], F.lit(0))))
 
 
 def with_parsed(df: DataFrame, text: Column | str, schema: T.StructType, name: str,
                 options: dict[str, str] | None = None) -> DataFrame:
-    """Add ``name``: the text parsed with ``schema`` (NULL unless one complete, well-typed JSON object).
+    """Add ``name``: the text parsed with ``schema`` (NULL unless one complete JSON object).
 
     One row out per row in; the parse runs once per row whatever the later filters and projections.
     """

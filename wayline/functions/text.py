@@ -11,6 +11,6 @@ def split_words(line: Column | str) -> Column:
     spaces only gives no token; an empty line gives one empty token.
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     return (F.when((trimmed == "") & (line != ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

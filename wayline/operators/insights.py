@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.clock import epoch_hour
 from wayline.operators.ordered import gaps_to_next
 from wayline.operators.poses import parsed_poses
 from wayline.operators.rooms import room_label, scan_entries
@@ -22,7 +23,7 @@ def pose_rate_per_hour(messages: DataFrame) -> DataFrame:
     """
     poses = parsed_poses(messages, ["senderName", "kafkaPartition", "kafkaOffset"])
     secs = F.col("p.header.stamp.secs")
-    hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+    hour = epoch_hour(secs)
     return (poses.select("senderName", hour.alias("hour"), F.struct("kafkaPartition", "kafkaOffset").alias("m"))
             .groupBy("senderName", "hour")
             .agg(F.count(F.lit(1)).alias("poses"), F.count_distinct("m").alias("messages")))

@@ -40,7 +40,7 @@ def _bad_pose(p) -> F.Column:
 def violations(messages: DataFrame) -> F.Column:
     """The broken rule codes of a message, in rule order (empty when it passes)."""
     checks = [
-        (F.col("findTimestamp").isNull() | ~F.col("findTimestamp").rlike(r"^[0-9]{1,10}$"), "bad_device_time"),
+        (F.col("findTimestamp").isNull() | ~F.col("findTimestamp").rlike(r"^[0-9]{1,10}\z"), "bad_device_time"),
         (F.coalesce(F.size("wifiData"), F.lit(0)) <= 0, "empty_scan"),
         (F.coalesce(F.size("odomData"), F.lit(0)) <= 0, "no_poses"),
         (F.coalesce(F.exists(parse_poses("odomData"), _bad_pose), F.lit(False)), "bad_pose"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.clock import epoch_hour
 from wayline.operators.ordered import later_than_before, positions, step_lengths
 from wayline.operators.poses import kept_poses
 
@@ -55,8 +56,7 @@ def distance_order_gap(messages: DataFrame) -> DataFrame:
 def hourly_path_distance(messages: DataFrame) -> DataFrame:
     """Distance per robot and device-time hour; a step counts in the hour of its later pose."""
     poses = _poses(messages)
-    micros = F.col("secs") * F.lit(1000000) + F.floor(F.col("nanoSecs") / F.lit(1000))
-    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3600 * 1000000)))
+    hour = epoch_hour(F.col("secs") + F.floor(F.col("nanoSecs") / F.lit(1_000_000_000)))
     per_hour = step_lengths(poses, ["senderName"], DEVICE_ORDER, bucket=hour)
     return per_hour.select("senderName", F.col("bucket").alias("hour"), "distance")
 

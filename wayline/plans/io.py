@@ -74,10 +74,11 @@ def serving_ingest(spark: SparkSession, tables_dir: str, deployment: str = "site
     feed = read_table(spark, tables_dir, "view_feed")
     counts = []
     for view, serve in serve_ops.SERVERS.items():
-        write_hourly(serve(feed, deployment, ("speed", "batch")), lay.view(view))
+        rows = serve(feed, deployment, ("speed", "batch"))
+        write_hourly(rows, lay.view(view))
         serve_ops.rejected_records(feed, deployment, view, ("speed", "batch")).write.mode("append").parquet(
             lay.view("rejected"))
-        served = spark.read.parquet(lay.view(view))
+        served = spark.read.schema(rows.withColumn("hour", hour_bucket("__time")).schema).parquet(lay.view(view))
         counts.append(served.groupBy(F.lit(view).alias("view"), hour_bucket("__time").alias("hour"))
                       .agg(F.count(F.lit(1)).alias("rows")))
     out = counts[0]
@@ -105,6 +106,6 @@ def dedupe_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_water_mark_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the high-water mark as a one-row view and read it back."""
     lay = Layout(work_dir(spark, "high-water-mark"))
-    archive.write_view(msg_ops.high_water_mark(read_table(spark, tables_dir, MESSAGES, heavy=False)),
+    archive.write_view(msg_ops.high_water_mark(read_table(spark, tables_dir, MESSAGES)),
                        lay.view("lastSeen"), "parquet")
     return archive.read_view(spark, lay.view("lastSeen"), "parquet")

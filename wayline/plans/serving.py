@@ -47,7 +47,8 @@ def ingest_view(spark: SparkSession, feed: DataFrame, view: str, layout: Layout,
     write_hourly(rows, layout.view(view))
     (ops.rejected_records(feed, layout.deployment, view, origins).write.mode("append")
      .parquet(layout.view("rejected")))
-    return spark.read.parquet(layout.view(view)).select(*rows.columns)
+    stored = rows.withColumn("hour", hour_bucket("__time")).schema
+    return spark.read.schema(stored).parquet(layout.view(view)).select(*rows.columns)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, deployment: str, view: str) -> DataFrame:

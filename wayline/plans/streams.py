@@ -15,7 +15,7 @@ from wayline.sources.tables import stream_table
 from wayline.streaming import signal as st
 from wayline.streaming import text as stt
 from wayline.streaming import trajectory as sd
-from wayline.streaming.changelog import read_changelog, run_to_end
+from wayline.streaming.changelog import columns_of, read_changelog, run_to_end
 
 MESSAGES = "sensor_messages"
 
@@ -38,7 +38,7 @@ def stream_wifi_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = _layout(spark, "stream-wifi-readings")
     rows = st.readings_feed(stream_table(spark, tables_dir, MESSAGES))
     run_to_end(st.start_feed(rows, lay.store("wifiData"), lay.checkpoint("wifiData"), lay.topic("wifiData")))
-    return read_changelog(spark, lay.store("wifiData")).drop("batchId")
+    return read_changelog(spark, lay.store("wifiData"), columns_of(rows)).drop("batchId")
 
 
 def stream_odometry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_odometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = _layout(spark, "stream-odometry")
     rows = pose_table(stream_table(spark, tables_dir, MESSAGES))
     run_to_end(st.start_feed(rows, lay.store("odomClean"), lay.checkpoint("odomClean"), lay.topic("odomClean")))
-    return read_changelog(spark, lay.store("odomClean")).drop("batchId")
+    return read_changelog(spark, lay.store("odomClean"), columns_of(rows)).drop("batchId")
 
 
 def stream_path_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = stt.start_word_count(stream_table(spark, tables_dir, "text_lines"), lay.store("wordCount"),
                              lay.checkpoint("wordCount"), lay.topic("wordCount"))
     run_to_end(q)
-    return read_changelog(spark, lay.store("wordCount")).drop("batchId")
+    return read_changelog(spark, lay.store("wordCount"), "value string, timestamp timestamp, count long").drop("batchId")

@@ -27,6 +27,9 @@ MESSAGE_JSON = T.StructType([
     T.StructField("wifiData", T.MapType(T.StringType(), T.IntegerType())),
 ])
 
+# The same payload with every field as it stands, to check its type before use.
+MESSAGE_VALUES = T.StructType([T.StructField(f.name, T.VariantType()) for f in MESSAGE_JSON.fields])
+
 # Landed sensor messages with their broker coordinates.
 SENSOR_MESSAGE = T.StructType([
     T.StructField("timestampKafkaIn", T.TimestampType()),

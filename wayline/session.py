@@ -37,11 +37,14 @@ def build_session(app: str = "wayline", master: str | None = None, shuffle_parti
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset, as in a
-    local test session, a fresh local folder is made and registered as the checkpoint folder.
+    On a cluster this setting names storage every executor can reach, and must be set. In a local session
+    without it, a fresh local folder is made and registered as the checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wayline-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.json import with_parsed
-from wayline.schemas import MESSAGE_JSON, VIEW_JSON, VIEW_TIME_FIELD
+from wayline.schemas import MESSAGE_VALUES, VIEW_JSON, VIEW_TIME_FIELD
+
+
+# A date and a time of day to the second at least; a time alone would be read as today's.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 
 def _text(value: Column) -> Column:
@@ -17,6 +21,12 @@ def _text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def _typed(name: str, type_pattern: str, kind: str) -> Column:
+    """A JSON value as ``kind`` if the type it has in the text matches; else NULL, never converted."""
+    value = F.col(name)
+    return F.when(F.schema_of_variant(value).rlike(type_pattern), F.try_variant_get(value, "$", kind))
+
+
 def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Split raw sensor-topic records into decoded messages and the rest.
 
@@ -25,15 +35,21 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("topic", "parti
     the last two optional) and the message fields; a missing pose list or scan becomes empty.
     """
     text = _text(F.col("value"))
-    has_odom = F.get_json_object(text, "$.odomData").isNotNull()
-    has_wifi = F.get_json_object(text, "$.wifiData").isNotNull()
-    base = records.select(*keep, "timestamp", "value", text.alias("_text"), has_odom.alias("_ho"),
-                          has_wifi.alias("_hw"))
-    out = with_parsed(base, "_text", MESSAGE_JSON, "m")
-    ok = (F.col("m").isNotNull()
+    base = records.select(*keep, "timestamp", "value", text.alias("_text"))
+    parsed = with_parsed(base, "_text", MESSAGE_VALUES, "v")
+    texts = {name: _typed(f"v.{name}", "^STRING$", "string") for name in ("senderName", "location", "findTimestamp")}
+    poses = _typed("v.odomData", "^ARRAY<(STRING|VOID)>$", "array<string>")
+    scan = _typed("v.wifiData", "^OBJECT<", "map<string,int>")
+    types = F.schema_of_variant(F.col("v.wifiData"))
+    out = parsed.select("*", F.struct(
+        *(c.alias(name) for name, c in texts.items()),
+        F.when(~F.exists(poses, lambda p: p.isNull()), poses).alias("odomData"),
+        F.when(F.size(scan) == F.regexp_count(types, F.lit(": BIGINT[,>]")), scan).alias("wifiData")).alias("m"))
+    missing = lambda name: F.col(f"v.{name}").isNull() | F.is_variant_null(F.col(f"v.{name}"))
+    ok = (F.col("v").isNotNull()
           & F.col("m.senderName").isNotNull() & F.col("m.location").isNotNull() & F.col("m.findTimestamp").isNotNull()
-          & (F.col("m.odomData").isNotNull() | ~F.col("_ho"))
-          & (F.col("m.wifiData").isNotNull() | ~F.col("_hw")))
+          & (F.col("m.odomData").isNotNull() | missing("odomData"))
+          & (F.col("m.wifiData").isNotNull() | missing("wifiData")))
     return out.select(
         *keep, "value",
         F.col("timestamp").alias("timestampKafkaIn"),
@@ -67,7 +83,8 @@ def parse_view(records: DataFrame, view: str, keep: tuple[str, ...] = ()) -> Dat
     """
     schema = VIEW_JSON[view]
     parsed = with_parsed(records.select(*keep, "value"), "value", schema, "_v")
-    when = F.try_to_timestamp(F.col("_v")[VIEW_TIME_FIELD[view]])
+    time = F.col("_v")[VIEW_TIME_FIELD[view]]
+    when = F.when(time.rlike(ISO_TIME), F.try_to_timestamp(time))
     # A JSON field named like a kept record column (the distance view's "timestamp") is served as __time.
     fields = [F.col("_v")[f.name].alias(f.name) for f in schema.fields if f.name not in keep]
     return parsed.select(*keep, when.alias("__time"), *fields, when.isNotNull().alias("accepted"))

@@ -9,27 +9,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that scans as fewer tasks than the cluster has cores.
-
-    A small table stored as one file with one row group scans as a single task, which would leave every
-    other core idle during the per-row work (JSON parsing above all). Such input is dealt round-robin over
-    the cores; an input that already scans as enough tasks, as any large table does, is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder`` or None (nothing there), as the path's own file system says."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(where):
+        return None
+    return "file" if system.getFileStatus(where).isFile() else "folder"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, heavy: bool = True) -> DataFrame:
-    """Batch read of one table; Catalyst prunes columns and pushes filters into the scan.
-
-    ``heavy`` says the job does costly per-row work (JSON parsing), worth spreading a single-task scan
-    over the cores for; light jobs (a projection, a partially aggregated group-by) read the table as is.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if heavy else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Batch read of one table; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
@@ -40,11 +31,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     streamed from the folder holding it, restricted to files of that name.
     """
     path = table_path(tables_dir, name)
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if path_kind(spark, path) == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.sources.tables import path_kind
+
 BATCH = "batchId"
 
 
@@ -15,12 +17,17 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
 
 
-def read_changelog(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """All rows of a changelog with their trigger number."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
+def read_changelog(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows of a changelog (columns as in ``schema``) with their trigger number; none before the first trigger."""
+    schema = f"{schema}, {BATCH} long"
+    if path_kind(spark, folder) is None:
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+    return spark.read.schema(schema).parquet(folder)
+
+
+def columns_of(df: DataFrame) -> str:
+    """The schema of a table as text."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
 def current_state(changelog: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH,)) -> DataFrame:

@@ -14,6 +14,8 @@ from wayline.sources.topics import Topic, json_value, publish_batch, write_messa
 from wayline.streaming.changelog import batches, current_state, read_changelog, write_batch
 
 STATS_KEYS = ["senderName", "location"]
+STATS_COLUMNS = ("senderName string, location string, lastSeen timestamp, maxWifi double, minWifi double, avgWifi double, "
+                 "readings long")
 # Field names of the statistics feed, as the serving tier's ingestion expects them.
 STATS_FEED_NAMES = {"lastSeen": "max(timestampKafkaIn)", "maxWifi": "max(wifiAvg)", "minWifi": "min(wifiAvg)",
                     "avgWifi": "avg(wifiAvg)", "readings": "count(wifiAvg)"}
@@ -56,7 +58,7 @@ def start_stats(stream: DataFrame, changelog: str, checkpoint: str, topic: Topic
 
 def current_stats(spark: SparkSession, changelog: str) -> DataFrame:
     """The statistics' current state: last changelog row per robot and room."""
-    state = current_state(read_changelog(spark, changelog), STATS_KEYS)
+    state = current_state(read_changelog(spark, changelog, STATS_COLUMNS), STATS_KEYS)
     return state.select(*STATS_KEYS, "lastSeen", "maxWifi", "minWifi", "avgWifi", "readings")
 
 

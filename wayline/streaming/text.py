@@ -14,7 +14,8 @@ from wayline.streaming.changelog import batches, write_batch
 
 def word_counts(records: DataFrame, delay: str = "30 seconds") -> DataFrame:
     """Counts per word and exact record timestamp, with a watermark on the record timestamp."""
-    tokens = words(records, keep=()).withWatermark("timestamp", delay)
+    # on the records, so that a line without words moves it too
+    tokens = words(records.withWatermark("timestamp", delay), keep=())
     return tokens.groupBy(F.col("word").alias("value"), "timestamp").agg(F.count(F.lit(1)).alias("count"))
 
 

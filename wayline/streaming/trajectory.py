@@ -20,6 +20,7 @@ from wayline.functions.pose import distance_3d
 from wayline.operators.ordered import path_lengths, step_lengths
 from wayline.operators.poses import kept_poses
 from wayline.operators.trajectory import ARRIVAL_ORDER, DEVICE_ORDER
+from wayline.sources.tables import path_kind
 from wayline.sources.topics import Topic, publish_batch
 from wayline.streaming.changelog import batches, current_state, read_changelog, write_batch
 
@@ -127,10 +128,9 @@ def start_arrival_distance(stream: DataFrame, state: str, changelog: str, checkp
 
 def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
     """The state table of the latest trigger before ``batch_id`` (a retry ignores its own partial output)."""
-    try:
-        versions = spark.read.parquet(state)
-    except Exception:
+    if path_kind(spark, state) is None:
         return None
+    versions = spark.read.parquet(state)
     earlier = versions.where(F.col("version") < batch_id)
     latest = earlier.agg(F.max("version")).first()[0]
     if latest is None:
@@ -140,7 +140,7 @@ def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame
 
 def current_distance(spark: SparkSession, changelog: str) -> DataFrame:
     """Each robot's latest distance from a distance changelog."""
-    return current_state(read_changelog(spark, changelog), ["senderName"]).select("senderName", "timestamp",
+    return current_state(read_changelog(spark, changelog, "senderName string, timestamp timestamp, distance double"), ["senderName"]).select("senderName", "timestamp",
                                                                                    "distance")
 
 
