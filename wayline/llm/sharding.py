@@ -55,7 +55,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, virtual_nodes: int = 64) ->
     interchangeable. Null ids have a place on the ring like any other. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    ring = (spark.range(shards * virtual_nodes).select((F.col("id") % shards).cast("int").alias("shard"), _cell(F.lit("node"), "id").alias("node"))
+    # a node's place depends on its shard and number alone, so further shards leave it where it is
+    ring = (spark.range(shards * virtual_nodes).select(F.floor(F.col("id") / virtual_nodes).cast("int").alias("shard"), _cell(F.lit("node"), "id").alias("node"))
             .groupBy("node").agg(F.min("shard").alias("shard")).orderBy("node").collect())
     owners = {r["node"]: r["shard"] for r in ring}
     # every cell belongs to the next virtual node clockwise
