@@ -1,5 +1,5 @@
 """The chunked ordered operators against brute force, with one robot holding most rows so that its poses
-are spread over many range chunks, plus repeated rows and ties in the ordering."""
+are spread over many chunks of time, plus repeated rows and ties in the ordering."""
 
 import math
 import random
@@ -32,10 +32,10 @@ def build(seed=7):
     offset = 0
     for i in range(400):
         sender = "hot" if i % 10 < 8 else rnd.choice(["a", "b"])
-        ts = base + timedelta(seconds=rnd.randint(0, 5000))
+        ts = base + timedelta(minutes=rnd.randint(0, 5000))
         batch = []
         for j in range(rnd.randint(0, 4)):
-            secs = rnd.randint(0, 3000) if rnd.random() < 0.9 else 1500  # ties on time
+            secs = 60 * rnd.randint(0, 3000) if rnd.random() < 0.9 else 90000  # ties on time
             x, y, z = rnd.randint(0, 50) / 4, rnd.randint(0, 50) / 4, 0.0
             batch.append((sender, ts, secs, 0, i * 10 + j, x, y, z))
         scan = {f"ap{k}": -rnd.randint(30, 90) for k in range(rnd.randint(0, 3))}
@@ -57,7 +57,7 @@ def test_hot_sender_spans_many_chunks(many_chunks):
     rows, _ = build()
     df = many_chunks.createDataFrame(rows, SENSOR_MESSAGE)
     poses = trajectory._poses(df)
-    chunks = ordered.chunked(poses, ["senderName"], trajectory.DEVICE_ORDER).where(F.col("senderName") == "hot")
+    chunks = ordered.chunked(poses, trajectory.DEVICE_ORDER).where(F.col("senderName") == "hot")
     assert chunks.select(ordered.CHUNK).distinct().count() > 5
 
 
@@ -123,8 +123,8 @@ def test_dwell_time_crosses_chunk_boundaries(many_chunks):
         assert got[k][1] == n and got[k][0] == pytest.approx(secs)
 
 
-def test_chunks_agree_when_ranges_are_sampled(many_chunks):
-    """Large enough that each range exchange samples its bounds instead of reading every key."""
+def test_numbers_and_totals_are_gapless_over_many_rows(many_chunks):
+    """One group holds most rows, spread over dozens of chunks."""
     from pyspark.sql import functions as F
 
     n = 60000
@@ -142,3 +142,20 @@ def test_chunks_agree_when_ranges_are_sampled(many_chunks):
     per_group = {r.g: r.n for r in check}
     top = totals.groupBy("g").agg(F.max("runningCount").alias("m")).collect()
     assert {r.g: r.m for r in top} == per_group
+
+
+def test_previous_values_cross_chunks_and_missing_times(spark):
+    rows = [("a", None, 1), ("a", 10, 2), ("a", 3599, 3), ("a", 3600, 4), ("a", 90000, 5), ("b", 7200, 6)]
+    df = spark.createDataFrame(rows, "g string, t long, v int")
+    got = {r.v: r.previous for r in ordered.previous_values(df, ["g"], ["t"], "v").collect()}
+    assert got == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: None}
+
+
+def test_looking_back_by_months_takes_the_last_day_of_a_shorter_month(spark):
+    from wayline.functions.clock import look_back
+
+    at = F.timestamp_seconds(F.lit(1743379200 + 3661))  # 2025-03-31 01:01:01 UTC
+    row = spark.range(1).select(*[F.unix_seconds(look_back(at, 1, u)).alias(u)
+                                  for u in ("minutes", "hours", "days", "months")]).first()
+    now = 1743379200 + 3661
+    assert row.asDict() == {"minutes": now - 60, "hours": now - 3600, "days": now - 86400, "months": now - 31 * 86400}

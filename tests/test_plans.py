@@ -25,9 +25,11 @@ BATCH = {
     "word_count": text.word_count,
     "job_durations": joblog.job_durations,
     "dwell_time_per_room": insights.dwell_time_per_room,
+    "room_transitions": insights.room_transitions,
+    "wifi_coverage_map": insights.wifi_coverage_map,
 }
 ORDERED = ["trajectory_steps", "path_distance", "path_distance_arrival", "distance_order_gap", "late_poses",
-           "hourly_path_distance", "running_average", "running_average_by_sender", "dwell_time_per_room"]
+           "hourly_path_distance", "running_average", "running_average_by_sender", "dwell_time_per_room", "room_transitions"]
 
 
 def plan_of(df, capsys) -> str:
@@ -44,11 +46,11 @@ def test_no_python_in_batch_plans(spark, capsys, name):
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_ordered_work_is_range_partitioned(spark, capsys, name):
-    """Order-dependent jobs cut each robot's rows into range chunks instead of one window per robot: the
-    plan ranges its input (or reads the checkpointed chunks), and every window involves the chunk."""
+def test_ordered_work_is_split_by_time(spark, capsys, name):
+    """Order-dependent jobs cut each robot's rows into spans of time instead of one window per robot: every window
+    involves the chunk, and rows reach it in one hash shuffle, without sampled ranges or stored copies."""
     plan = plan_of(BATCH[name](spark, f"{data_root()}/sf0.001"), capsys)
-    assert "rangepartitioning(" in plan or "ExistingRDD" in plan
+    assert "rangepartitioning(" not in plan and "ExistingRDD" not in plan
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
     assert windows and all("_chunk" in line for line in windows)
 

@@ -61,6 +61,19 @@ def floor_time(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
+def look_back(as_of: Column | str, n: int, unit: str = "days") -> Column:
+    """The time ``n`` minutes, hours, days or calendar months before ``as_of``.
+
+    Going back by months keeps the UTC day and time of day, or takes the month's last day if it is shorter.
+    """
+    as_of = _col(as_of)
+    if unit != "months":
+        return as_of - F.make_dt_interval(**{{"minutes": "mins"}.get(unit, unit): F.lit(n)})
+    micros, day = F.unix_micros(as_of), F.lit(86400 * 1000000).cast("long")
+    date = F.date_from_unix_date(F.floor(micros / day).cast("int"))
+    return F.timestamp_micros(F.unix_date(F.add_months(date, -n)).cast("long") * day + F.pmod(micros, day))
+
+
 def minute_bucket(ts: Column | str) -> Column:
     """The minute a timestamp falls in (UTC)."""
     return floor_time(ts, 60)

@@ -1,10 +1,11 @@
 """Order-dependent computations over groups that may be very large.
 
-A per-group window puts a whole group in one task, so one busy robot would serialise the job. Here rows are
-range-partitioned on (group, order key) instead: Spark samples the keys and cuts them into balanced, ordered
-ranges ("chunks"), so a hot group is split across many tasks and equal keys share a chunk. Each chunk is
-handled with ordinary windows, and the few rows of per-chunk summaries (at most one per chunk and group) are
-stitched together in order. The results are exact: they equal one window over the whole group.
+A per-group window puts a whole group in one task, so one busy robot would serialise the job. Here each row's
+chunk is computed from the row itself: the span of the leading order column that it falls in (an hour of device
+or broker time, unless ``width`` says otherwise). Rows are shuffled once, by group and chunk, so a busy robot is
+spread over as many tasks as it has hours. Each chunk is handled with ordinary windows, and the few rows of
+per-chunk summaries are stitched together in order. The results are exact: they equal one window over the whole
+group. Rows of one group with the same leading value, as from a clock that stands still, share a chunk.
 """
 
 from __future__ import annotations
@@ -13,30 +14,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayline.functions.pose import distance_3d
-from wayline.session import shared_root
 
 CHUNK = "_chunk"
+HOUR = 3600
+# Chunk of rows whose leading order column is NULL; they sort first.
+BEFORE_ALL = -(2**63)
 
 
-def chunked(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range-partition on ``by`` + ``order`` and tag each row with its chunk (the range's index).
-
-    Chunks of one group are numbered in key order, and rows with equal keys always share a chunk.
-    """
-    return df.repartitionByRange(*by, *order).withColumn(CHUNK, F.spark_partition_id())
-
-
-def chunked_once(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``chunked``, materialised once in the shared checkpoint folder, for operators that read it twice.
-
-    The range bounds come from a sample, and two range exchanges sample separately, so two branches built
-    on ``chunked`` could cut different chunks. Checkpointing makes the chunk a stored column that every
-    branch reads alike; it also cuts the lineage, so a lost executor does not recompute the parse.
-    """
-    shared_root(df.sparkSession)
-    return chunked(df, by, order).checkpoint(eager=True)
+def chunked(df: DataFrame, order: Sequence[str], width: int = HOUR) -> DataFrame:
+    """Tag each row with its chunk: the span of ``width`` units (seconds for timestamps) of the leading order column."""
+    lead = F.unix_seconds(order[0]) if isinstance(df.schema[order[0]].dataType, T.TimestampType) else F.col(order[0])
+    return df.withColumn(CHUNK, F.coalesce(F.floor(lead / F.lit(width)), F.lit(BEFORE_ALL)))
 
 
 def _chunk_window(by: Sequence[str], order: Sequence[str]) -> Window:
@@ -47,105 +38,50 @@ def _chunks_in_order(by: Sequence[str]) -> Window:
     return Window.partitionBy(*by).orderBy(CHUNK) if by else Window.partitionBy(F.lit(0)).orderBy(CHUNK)
 
 
-def _point(x: str, y: str, z: str) -> Column:
-    return F.struct(F.col(CHUNK).alias("c"), F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
-
-
-def path_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str],
+def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column | None = None,
                  xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
-                 with_ends: bool = False) -> DataFrame:
-    """Length of each group's path through its points in ``order``, in one window pass and one aggregation.
+                 with_ends: bool = False, width: int = HOUR) -> DataFrame:
+    """Sum of distances between consecutive points of each group in ``order``, optionally per bucket.
 
-    The window over each (group, chunk) yields the steps inside the chunk and marks the chunk's first and
-    last point. The aggregation per group sums the steps and collects the markers (two per chunk the group
-    spans, so bounded by the partition count, not by the data); the links between consecutive chunks are
-    then added with array functions. Returns ``by`` + ``distance`` (+ ``latest``, + ``first``/``last``).
+    Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every group
+    (and bucket) holding a point appears, with 0.0 when no step ends there. ``latest`` names a column whose maximum
+    is returned as well (as ``latest``). ``with_ends`` adds the ``first`` and ``last`` points (structs of x, y, z).
+
+    The points are shuffled once, by group and chunk. There they shrink to one row per chunk (and bucket), with the
+    chunk's end points; only those rows are shuffled by group, to add the steps from chunk to chunk.
     """
     x, y, z = xyz
-    carried = F.col(latest) if latest else F.lit(None)
-    rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order}, carried.alias("_latest")),
-                   by, order)
+    rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order},
+                                 (F.lit(0) if bucket is None else bucket).alias("_bucket"),
+                                 (F.col(latest) if latest else F.lit(None)).alias("_latest")), order, width)
     w = _chunk_window(by, order)
+    point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
     marked = rows.select(
-        *by, "_latest",
+        *by, CHUNK, "_bucket", "_latest",
         distance_3d(F.lag(x).over(w), F.lag(y).over(w), F.lag(z).over(w), F.col(x), F.col(y), F.col(z)).alias("_len"),
-        F.when(F.row_number().over(w) == 1, _point(x, y, z)).alias("_first"),
-        F.when(F.lead(F.lit(1)).over(w).isNull(), _point(x, y, z)).alias("_last"),
-    )
-    per_group = marked.groupBy(*by).agg(
-        F.sum("_len").alias("_inner"), F.max("_latest").alias("latest"),
-        F.array_sort(F.collect_list("_first")).alias("_firsts"),
-        F.array_sort(F.collect_list("_last")).alias("_lasts"),
-    )
-    n = F.size("_firsts")
-    links = F.zip_with(F.slice("_lasts", 1, n - 1), F.slice("_firsts", 2, n - 1),
-                       lambda a, b: distance_3d(a["x"], a["y"], a["z"], b["x"], b["y"], b["z"]))
-    linked = F.aggregate(links, F.lit(0.0), lambda acc, d: acc + d)
-    cols = [*by, (F.coalesce(F.col("_inner"), F.lit(0.0)) + linked).alias("distance")]
+        F.when(F.row_number().over(w) == 1, point).alias("_first"),
+        F.when(F.lead(F.lit(1)).over(w).isNull(), point).alias("_last"))
+    per_chunk = marked.groupBy(*by, CHUNK, "_bucket").agg(
+        F.sum("_len").alias("_inner"), F.max("_latest").alias("_latest"),
+        F.max("_first").alias("_first"), F.max("_last").alias("_last"))
+    before = F.last("_last", ignorenulls=True).over(_chunks_in_order(by).rangeBetween(Window.unboundedPreceding, -1))
+    linked = per_chunk.withColumn("_before", before).withColumn("_link", distance_3d(
+        *[F.col(f"_before.{c}") for c in "xyz"], *[F.col(f"_first.{c}") for c in "xyz"]))
+    zero = F.lit(0.0)
+    aggs = [F.sum(F.coalesce("_inner", zero) + F.coalesce("_link", zero)).alias("distance")]
     if latest:
-        cols.append("latest")
+        aggs.append(F.max("_latest").alias("latest"))
     if with_ends:
-        cols += [F.col("_firsts")[0].dropFields("c").alias("first"),
-                 F.element_at("_lasts", -1).dropFields("c").alias("last")]
-    return per_group.select(*cols)
-
+        aggs += [F.min_by("_first", F.when(F.col("_first").isNotNull(), F.col(CHUNK))).alias("first"),
+                 F.max_by("_last", F.when(F.col("_last").isNotNull(), F.col(CHUNK))).alias("last")]
+    keys = list(by) if bucket is None else [*by, F.col("_bucket").alias("bucket")]
+    return linked.groupBy(*keys).agg(*aggs)
 
-def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column | None = None,
-                 xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
-                 with_ends: bool = False) -> DataFrame:
-    """Sum of distances between consecutive points of each group in ``order``, optionally per bucket.
 
-    Without a bucket this is ``path_lengths``. Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every
-    group (and bucket) holding a point appears, with 0.0 when no step ends there. ``latest`` names a column
-    whose maximum per group is returned as well (as ``latest``), computed in the same pass. ``with_ends``
-    adds the group's ``first`` and ``last`` points (structs of x, y, z) in ``order``.
-    """
-    if bucket is None:
-        return path_lengths(points, by, order, xyz, latest, with_ends)
-    x, y, z = xyz
-    carried = [F.col(latest).alias("_latest")] if latest else [F.lit(None).alias("_latest")]
-    rows = chunked_once(points.select(*by, *order, *{c: None for c in xyz if c not in order},
-                                      (bucket if bucket is not None else F.lit(None)).alias("_bucket"), *carried),
-                        by, order)
-    w = _chunk_window(by, order)
-    steps = rows.select(
-        *by, CHUNK, "_bucket", "_latest",
-        distance_3d(F.lag(x).over(w), F.lag(y).over(w), F.lag(z).over(w), F.col(x), F.col(y), F.col(z))
-        .alias("_len"),
-    )
-    order_key = F.struct(*[F.col(c) for c in order])
-    ends = rows.groupBy(*by, CHUNK).agg(
-        F.min_by(F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"), F.col("_bucket").alias("b")),
-                 order_key).alias("first"),
-        F.max_by(F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z")), order_key).alias("last"),
-        F.max("_latest").alias("_latest"),
-    )
-    prev_last = F.lag("last").over(_chunks_in_order(by))
-    links = ends.select(
-        *by, CHUNK, F.col("first.b").alias("_bucket"), "_latest",
-        distance_3d(prev_last["x"], prev_last["y"], prev_last["z"], F.col("first.x"), F.col("first.y"),
-                    F.col("first.z")).alias("_len"),
-        F.col("first").dropFields("b").alias("first"), "last",
-    )
-    keys = [*by, "_bucket"] if bucket is not None else list(by)
-    aggs = [F.coalesce(F.sum("_len"), F.lit(0.0)).alias("distance"), F.max("_latest").alias("latest")]
-    if with_ends:
-        # first point of the group's first chunk and last point of its last chunk
-        aggs += [F.min(F.when(F.col("_first").isNotNull(), F.struct(CHUNK, "_first")))["_first"].alias("first"),
-                 F.max(F.when(F.col("_last").isNotNull(), F.struct(CHUNK, "_last")))["_last"].alias("last")]
-        point = ends.schema["last"].dataType
-        steps = steps.withColumn("_first", F.lit(None).cast(point)).withColumn("_last", F.lit(None).cast(point))
-        links = links.withColumn("_first", F.col("first")).withColumn("_last", F.col("last")).drop("first", "last")
-    else:
-        links = links.drop("first", "last")
-    total = steps.unionByName(links).groupBy(*keys).agg(*aggs)
-    total = total if latest else total.drop("latest")
-    return total if bucket is None else total.withColumnRenamed("_bucket", "bucket")
-
-
-def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "step") -> DataFrame:
+def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "step",
+              width: int = HOUR) -> DataFrame:
     """Number each group's rows 1, 2, 3, ... in ``order``; rows equal in ``order`` get distinct numbers."""
-    parts = chunked_once(rows, by, order)
+    parts = chunked(rows, order, width)
     local = parts.withColumn("_pos", F.row_number().over(_chunk_window(by, order)))
     counts = parts.groupBy(*by, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)
@@ -154,13 +90,13 @@ def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
     return joined.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long")).drop(CHUNK, "_pos", "_offset")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
+def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str, width: int = HOUR) -> DataFrame:
     """For each row, sum and count of ``value`` over its group's rows at or before its ``time``, ties included.
 
     Adds ``runningSum`` and ``runningCount``. Within a chunk a RANGE frame does the work; earlier chunks
     contribute their totals through a small prefix-sum table joined back on (group, chunk).
     """
-    parts = chunked_once(rows, by, [time])
+    parts = chunked(rows, [time], width)
     frame = _chunk_window(by, [time]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = (parts.withColumn("_sum", F.sum(value).over(frame))
              .withColumn("_cnt", F.count(value).over(frame)))
@@ -177,9 +113,9 @@ def running_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) ->
 
 
 def later_than_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], stamp: Sequence[str],
-                      name: str = "late") -> DataFrame:
+                      name: str = "late", width: int = HOUR) -> DataFrame:
     """Flag rows whose ``stamp`` is strictly below the largest ``stamp`` of an earlier row in ``order``."""
-    parts = chunked_once(rows, by, order)
+    parts = chunked(rows, order, width)
     key = F.struct(*[F.col(c) for c in stamp])
     prior = F.max(key).over(_chunk_window(by, order).rowsBetween(Window.unboundedPreceding, -1))
     local = parts.withColumn("_prior", prior).withColumn("_key", key)
@@ -192,20 +128,36 @@ def later_than_before(rows: DataFrame, by: Sequence[str], order: Sequence[str],
             .drop(CHUNK, "_prior", "_key", "_bmax"))
 
 
-def gaps_to_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], time: str, name: str = "gap") -> DataFrame:
+def gaps_to_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], time: str, name: str = "gap",
+                 width: int = HOUR) -> DataFrame:
     """For each row, ``time`` of the group's next row in ``order`` minus its own (``name``, seconds as a
     double); NULL for the group's last row.
 
     Inside a chunk the next row comes from ``lead``; a chunk's last row takes the first row of the group's
     next chunk, found through a small table of per-chunk first times.
     """
-    parts = chunked_once(rows, by, order)
+    parts = chunked(rows, order, width)
     w = _chunk_window(by, order)
-    local = (parts.withColumn("_next", F.lead(time).over(w))
-             .withColumn("_rn", F.row_number().over(w)))
-    firsts = (local.where(F.col("_rn") == 1)
-              .select(*by, CHUNK, F.lead(time).over(_chunks_in_order(by)).alias("_chunkNext")))
+    local = parts.withColumn("_next", F.lead(time).over(w))
+    firsts = parts.groupBy(*by, CHUNK).agg(F.min_by(time, F.struct(*order)).alias("_firstTime")).select(
+        *by, CHUNK, F.lead("_firstTime").over(_chunks_in_order(by)).alias("_chunkNext"))
     joined = local.join(firsts, on=[*by, CHUNK], how="inner")
     nxt = F.coalesce(F.col("_next"), F.col("_chunkNext"))
     seconds = (F.unix_micros(nxt) - F.unix_micros(time)) / F.lit(1e6)
-    return joined.withColumn(name, seconds).drop(CHUNK, "_next", "_rn", "_chunkNext")
+    return joined.withColumn(name, seconds).drop(CHUNK, "_next", "_chunkNext")
+
+
+def previous_values(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str = "previous",
+                    width: int = HOUR) -> DataFrame:
+    """For each row, ``value`` of the group's row just before it in ``order``; NULL for the group's first row.
+
+    A chunk's first row takes the last value of the group's previous chunk.
+    """
+    parts = chunked(rows, order, width)
+    w = _chunk_window(by, order)
+    local = parts.withColumn("_rn", F.row_number().over(w)).withColumn("_prior", F.lag(value).over(w))
+    lasts = parts.groupBy(*by, CHUNK).agg(F.max_by(value, F.struct(*order)).alias("_lastValue")).select(
+        *by, CHUNK, F.lag("_lastValue").over(_chunks_in_order(by)).alias("_chunkPrior"))
+    joined = local.join(lasts, on=[*by, CHUNK], how="inner")
+    return joined.withColumn(name, F.when(F.col("_rn") == 1, F.col("_chunkPrior")).otherwise(F.col("_prior"))).drop(
+        CHUNK, "_rn", "_prior", "_chunkPrior")

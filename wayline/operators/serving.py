@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.clock import hour_bucket
+from wayline.functions.clock import hour_bucket, look_back
 from wayline.sources.feeds import parse_view, view_rows, view_topic
 
 ODOMETRY_COLUMNS = ["__time", "senderName", "location", "seq", "frame_id", "secs", "nanoSecs", "positionX",
@@ -103,25 +103,21 @@ def for_sender(df: DataFrame, sender: str, column: str = "senderName") -> DataFr
     return df.where(F.col(column) == F.lit(sender))
 
 
-def _boundary(as_of: Column, days: int) -> Column:
-    return as_of - F.make_dt_interval(days=F.lit(days))
-
-
-def within_last(df: DataFrame, days: int, as_of: Column, time_col: str = "__time",
-                hour_col: str | None = None) -> DataFrame:
-    """Rows at or after ``as_of`` minus ``days`` (no upper bound). On a table partitioned by hour, the
+def within_last(df: DataFrame, n: int, as_of: Column, time_col: str = "__time",
+                hour_col: str | None = None, unit: str = "days") -> DataFrame:
+    """Rows at or after ``as_of`` minus ``n`` minutes, hours, days or months (no upper bound). On a table partitioned by hour, the
     same bound on ``hour_col`` lets Spark skip whole hour folders."""
-    since = _boundary(as_of, days)
+    since = look_back(as_of, n, unit)
     kept = df.where(F.col(time_col) >= since)
     if hour_col:
         kept = kept.where(F.col(hour_col) >= hour_bucket(since))
     return kept
 
 
-def older_than(df: DataFrame, days: int, as_of: Column, time_col: str = "__time",
-               hour_col: str | None = None) -> DataFrame:
-    """Rows at or before ``as_of`` minus ``days``, with the matching hour-folder bound when partitioned."""
-    until = _boundary(as_of, days)
+def older_than(df: DataFrame, n: int, as_of: Column, time_col: str = "__time",
+               hour_col: str | None = None, unit: str = "days") -> DataFrame:
+    """Rows at or before ``as_of`` minus ``n`` units, with the matching hour-folder bound when partitioned."""
+    until = look_back(as_of, n, unit)
     kept = df.where(F.col(time_col) <= until)
     if hour_col:
         kept = kept.where(F.col(hour_col) <= hour_bucket(until))
@@ -194,9 +190,9 @@ def _hour_col(df: DataFrame) -> str | None:
     return "hour" if "hour" in df.columns else None
 
 
-def path_over_time(odometry: DataFrame, sender: str, as_of: Column, days: int = 7) -> DataFrame:
-    """One robot's x-y path from ``days`` before ``as_of`` on (no upper bound)."""
-    mine = within_last(for_sender(odometry, sender), days, as_of, hour_col=_hour_col(odometry))
+def path_over_time(odometry: DataFrame, sender: str, as_of: Column, n: int = 7, unit: str = "days") -> DataFrame:
+    """One robot's x-y path from ``n`` units before ``as_of`` on (no upper bound)."""
+    mine = within_last(for_sender(odometry, sender), n, as_of, hour_col=_hour_col(odometry), unit=unit)
     return mine.select("__time", "positionX", "positionY", "senderName")
 
 

@@ -63,17 +63,40 @@ def windowed_wifi_stats(messages: DataFrame, seconds: int = 10) -> DataFrame:
                         "senderName", "location", "maxWifi", "minWifi", "avgWifi", "readings")
 
 
+def wifi_signal_trend(messages: DataFrame, size: int = 3600, slide: int = 600) -> DataFrame:
+    """Smoothed signal per robot: statistics in windows of ``size`` seconds that start every ``slide`` seconds.
+
+    ``size`` must be a multiple of ``slide``. Messages are first reduced to one row per robot and slide; only those
+    rows are repeated, once for each window that holds them.
+    """
+    if size % slide:
+        raise ValueError(f"window size {size} is not a multiple of its slide {slide}")
+    per_slide = messages.select(
+        "senderName", floor_time("timestampKafkaIn", slide).alias("slideStart"), scan_mean("wifiData").alias("wifiAvg")
+    ).groupBy("senderName", "slideStart").agg(
+        F.max("wifiAvg").alias("maxWifi"), F.min("wifiAvg").alias("minWifi"), F.sum("wifiAvg").alias("total"),
+        F.count("wifiAvg").alias("readings"))
+    back = F.explode(F.sequence(F.lit(0), F.lit(size - slide), F.lit(slide)))
+    start = F.col("slideStart") - F.make_dt_interval(secs=F.col("back"))
+    windows = per_slide.withColumn("back", back).withColumn("windowStart", start).groupBy("windowStart", "senderName").agg(
+        F.max("maxWifi").alias("maxWifi"), F.min("minWifi").alias("minWifi"),
+        F.try_divide(F.sum("total"), F.sum("readings")).alias("avgWifi"), F.sum("readings").alias("readings"))
+    return windows.select("windowStart", (F.col("windowStart") + F.make_dt_interval(secs=F.lit(size))).alias("windowEnd"),
+                          "senderName", "maxWifi", "minWifi", "avgWifi", "readings")
+
+
 def running_average(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each reading, sum, count and mean of all readings at or before its millisecond (ties included).
 
-    ``by`` restricts the running values to each group (for example per robot). Empty scans are left out.
+    ``by`` restricts the running values to each group (for example per robot). Empty scans are left out. The work is
+    split by hour of each group, or by minute where all readings form one group.
     """
     readings = (messages
                 .select("timestampKafkaIn", "senderName", "kafkaPartition", "kafkaOffset",
                         scan_mean("wifiData").alias("wifiAvg"))
                 .where(F.col("wifiAvg").isNotNull())
                 .withColumn("_ms", F.unix_millis("timestampKafkaIn")))
-    totals = running_totals(readings, list(by), "_ms", "wifiAvg")
+    totals = running_totals(readings, list(by), "_ms", "wifiAvg", width=3_600_000 if by else 60_000)
     return totals.select(
         F.col("timestampKafkaIn").alias("timestamp"), "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg",
         "runningSum", "runningCount", (F.col("runningSum") / F.col("runningCount")).alias("runningAvg"))

@@ -1,6 +1,9 @@
-"""Fleet questions beyond the dashboard: pose rates, room fingerprints and dwell times."""
+"""Fleet questions beyond the dashboard: pose rates, rooms, movement, activity and Wi-Fi coverage."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.operators import insights
 from wayline.sources.tables import read_table
@@ -21,3 +24,18 @@ def room_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dwell_time_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker time each robot spent per room."""
     return insights.dwell_time_per_room(read_table(spark, tables_dir, MESSAGES))
+
+
+def room_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each robot's moves from room to room."""
+    return insights.room_transitions(read_table(spark, tables_dir, MESSAGES))
+
+
+def fleet_activity(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-29T00:00:00Z", n: int = 1) -> DataFrame:
+    """Messages of each robot in the last minute, hour, day and month."""
+    return insights.fleet_activity(read_table(spark, tables_dir, MESSAGES), F.lit(datetime.fromisoformat(as_of)), n)
+
+
+def wifi_coverage_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access points heard, and how strongly, in each five-metre square."""
+    return insights.wifi_coverage_map(read_table(spark, tables_dir, MESSAGES))

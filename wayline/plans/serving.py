@@ -126,10 +126,10 @@ def distance_history(spark: SparkSession, tables_dir: str, sender: str = DEFAULT
 
 
 def path_over_time(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER,
-                   as_of: str = "2025-03-29T00:00:00Z", days: int = 7) -> DataFrame:
+                   as_of: str = "2025-03-29T00:00:00Z", n: int = 7, unit: str = "days") -> DataFrame:
     """Panel: one robot's x-y path over the look-back window (both layers of the odometry table)."""
     odometry = ops.serve_odometry(_feed(spark, tables_dir), DEFAULT_DEPLOYMENT, ("speed", "batch"))
-    return ops.path_over_time(odometry, sender, _instant(as_of), days)
+    return ops.path_over_time(odometry, sender, _instant(as_of), n, unit)
 
 
 def path_last_steps(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER, n: int = 50) -> DataFrame:

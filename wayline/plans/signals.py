@@ -38,3 +38,8 @@ def running_average_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame
     out = signal.running_average(read_table(spark, tables_dir, MESSAGES), by=["senderName"])
     return out.select("senderName", "timestamp", "kafkaPartition", "kafkaOffset", "wifiAvg", "runningSum",
                       "runningCount", "runningAvg")
+
+
+def wifi_signal_trend(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int = 600) -> DataFrame:
+    """Smoothed signal per robot, in one-hour windows that start every ten minutes."""
+    return signal.wifi_signal_trend(read_table(spark, tables_dir, MESSAGES), size, slide)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wayline.operators.ordered import positions
 
+# Lines of one log that are numbered together.
+LINES_PER_CHUNK = 1 << 20
+
 
 def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every event-log file under ``path`` as (log_name, line_number, line), empty lines left out.
@@ -18,5 +21,5 @@ def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("log_name"),
                                          F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
-    numbered = positions(lines, ["log_name"], ["_at"], name="line_number")
+    numbered = positions(lines, ["log_name"], ["_at"], name="line_number", width=LINES_PER_CHUNK)
     return numbered.where(F.col("line") != "").select("log_name", "line_number", "line")

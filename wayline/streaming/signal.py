@@ -147,7 +147,7 @@ def _latest_versions(spark: SparkSession, folder: str, upto: int) -> DataFrame:
 
 def _running(readings: DataFrame) -> DataFrame:
     with_ms = readings.withColumn("_ms", F.unix_millis("timestampKafkaIn"))
-    totals = running_totals(with_ms, [], "_ms", "wifiAvg")
+    totals = running_totals(with_ms, [], "_ms", "wifiAvg", width=60_000)
     return totals.select("bucket", F.col("timestampKafkaIn").alias("timestamp"), "senderName", "kafkaPartition",
                          "kafkaOffset", "wifiAvg", "runningSum", "runningCount")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.pose import distance_3d
-from wayline.operators.ordered import path_lengths, step_lengths
+from wayline.operators.ordered import step_lengths
 from wayline.operators.poses import kept_poses
 from wayline.operators.trajectory import ARRIVAL_ORDER, DEVICE_ORDER
 from wayline.sources.tables import path_kind
@@ -50,7 +50,7 @@ def start_exact_distance(stream: DataFrame, store: str, changelog: str, checkpoi
         poses = f"{store}/poses"
         write_batch(kept_poses(df, POSE_KEEP), poses, batch_id)
         new = spark.read.parquet(poses).where(F.col("batchId") == batch_id).drop("batchId")
-        seg = (path_lengths(new, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn", with_ends=True)
+        seg = (step_lengths(new, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn", with_ends=True)
                .join(new.groupBy("senderName").agg(F.min(order_key).alias("minKey"), F.max(order_key).alias("maxKey")),
                      on="senderName", how="inner"))
         prev = _previous_state(spark, state, batch_id)
@@ -72,7 +72,7 @@ def start_exact_distance(stream: DataFrame, store: str, changelog: str, checkpoi
             late = j.where(~in_order).select("senderName")
             history = (spark.read.parquet(poses).where(F.col("batchId") <= batch_id).drop("batchId")
                        .join(late, on="senderName", how="left_semi"))
-            recomputed = (path_lengths(history, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn",
+            recomputed = (step_lengths(history, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn",
                                        with_ends=True)
                           .join(history.groupBy("senderName").agg(F.max(order_key).alias("lastKey")),
                                 on="senderName", how="inner")
