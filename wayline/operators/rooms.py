@@ -1,27 +1,19 @@
-"""Naming a robot's room from its Wi-Fi scan: a fingerprint model fitted and applied with Spark.
+"""Naming a robot's room from its Wi-Fi scan: a naive Bayes classifier over what a scan heard.
 
-Fitting: each room's fingerprint is the centroid of its training scans, an unheard access point counting as
-``FLOOR`` dBm (two aggregations). Scoring: a scan's distance to a room is the Euclidean distance between
-the scan and the room's centroid over all access points. Expanding the square, only the
-access points a scan shares with a room need to be visited:
-
-    d²(scan, room) = base(room) + own(scan) + Σ over shared APs [(s − μ)² − (μ − FLOOR)² − (s − FLOOR)²]
-
-with base(room) = Σ (μ − FLOOR)² over the room's APs and own(scan) = Σ (s − FLOOR)² over the scan. So the
-scan entries are joined with the fingerprints on the access point (an equi-join whose output per entry is
-bounded by the number of rooms hearing that AP), summed per (message, room), and the nearest room kept.
-A scan sharing no access point with any room gets the most common training room.
+A scan becomes a few words, one for each access point with the band its signal falls in, hashed into a sparse vector
+of fixed length. Fitting counts, for each room, how often each word was heard: one aggregation whose result has a
+row per room. The model scores every scan where it lies, without a join or shuffle. A scan that heard nothing known
+gets the most common training room.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Signal assumed for an access point that was not heard, in dBm.
-FLOOR = -100.0
 # Scan values outside (SENTINEL_LOW, 0) are device sentinels, not measurements.
 SENTINEL_LOW = -127
 
@@ -32,60 +24,42 @@ def room_label(location: Column | str) -> Column:
     return F.lower(F.trim(location))
 
 
+def measured(signal: Column) -> Column:
+    """Whether a scan value is a real measurement."""
+    return (signal > SENTINEL_LOW) & (signal < 0)
+
+
 def scan_entries(messages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (message, access point) with a real measurement."""
     entries = messages.select(*keys, F.explode("wifiData").alias("ap", "signal"))
-    return entries.where((F.col("signal") > SENTINEL_LOW) & (F.col("signal") < 0)).withColumn(
-        "signal", F.col("signal").cast("double"))
-
-
-@dataclass
-class RoomModel:
-    fingerprints: DataFrame  # room, ap, mean, heard
-    rooms: DataFrame  # room, base, messages
-    fallback: str | None
-
-    def save(self, path: str) -> None:
-        """Write the model under ``path``, which must not exist yet."""
-        self.fingerprints.write.mode("errorifexists").parquet(f"{path}/fingerprints")
-        self.rooms.withColumn("fallback", F.lit(self.fallback)).write.mode("errorifexists").parquet(f"{path}/rooms")
-
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> RoomModel:
-        rooms = spark.read.parquet(f"{path}/rooms")
-        fallback = rooms.select("fallback").first()
-        return RoomModel(spark.read.parquet(f"{path}/fingerprints"), rooms.drop("fallback"),
-                         fallback[0] if fallback else None)
-
-
-def fit(train: DataFrame, key: list[str]) -> RoomModel:
-    """Fit fingerprints on labelled messages (``location`` is the label, ``key`` identifies a message)."""
-    labelled = train.withColumn("room", room_label("location"))
-    entries = scan_entries(labelled, [*key, "room"])
-    counts = labelled.groupBy("room").agg(F.count(F.lit(1)).alias("messages"))
-    heard = entries.groupBy("room", "ap").agg(F.sum(F.col("signal") - F.lit(FLOOR)).alias("lift"),
-                                              F.count(F.lit(1)).alias("heard"))
-    # centroid of the room's scans, an unheard AP counting as FLOOR: FLOOR + mean lift over all its messages
-    fingerprints = (heard.join(counts, on="room", how="inner")
-                    .select("room", "ap", (F.lit(FLOOR) + F.col("lift") / F.col("messages")).alias("mean"), "heard"))
-    base = fingerprints.groupBy("room").agg(F.sum((F.col("mean") - F.lit(FLOOR)) ** 2).alias("base"))
-    rooms = counts.join(base, on="room", how="left").fillna({"base": 0.0})
-    top = rooms.orderBy(F.desc("messages"), "room").select("room").first()
-    return RoomModel(fingerprints, rooms, top[0] if top else None)
-
-
-def predict(model: RoomModel, messages: DataFrame, key: list[str]) -> DataFrame:
-    """The nearest room of each message's scan (``key`` + ``room``)."""
-    entries = scan_entries(messages, key)
-    own = entries.groupBy(*key).agg(F.sum((F.col("signal") - F.lit(FLOOR)) ** 2).alias("own"))
-    shared = entries.join(model.fingerprints.select("room", "ap", "mean"), on="ap", how="inner")
-    term = ((F.col("signal") - F.col("mean")) ** 2 - (F.col("mean") - F.lit(FLOOR)) ** 2
-            - (F.col("signal") - F.lit(FLOOR)) ** 2)
-    partial = shared.groupBy(*key, "room").agg(F.sum(term).alias("shared"))
-    scored = (partial.join(model.rooms.select("room", "base"), on="room", how="inner")
-              .join(own, on=key, how="inner")
-              .withColumn("d2", F.col("base") + F.col("own") + F.col("shared")))
-    best = scored.groupBy(*key).agg(F.min_by("room", F.struct("d2", "room")).alias("room"))
-    every = messages.select(*key).distinct()
-    return (every.join(best, on=key, how="left")
-            .select(*key, F.coalesce(F.col("room"), F.lit(model.fallback)).alias("room")))
+    return entries.where(measured(F.col("signal"))).withColumn("signal", F.col("signal").cast("double"))
+
+
+def scan_words(scan: Column | str, band: int = 6) -> Column:
+    """The access points of a scan, each with the band of ``band`` dBm that its signal falls in."""
+    heard = F.filter(F.map_entries(scan), lambda e: measured(e["value"]))
+    return F.transform(heard, lambda e: F.concat_ws(" ", e["key"], F.floor(e["value"] / F.lit(band)).cast("string")))
+
+
+def fit(train: DataFrame, features: int = 1 << 14) -> PipelineModel | None:
+    """Fit on labelled messages (``location`` is the label); None if no message has both a label and a scan.
+
+    ``features`` is the length of the hashed vector. The model holds one number for each room and feature.
+    """
+    labelled = train.select(room_label("location").alias("label"), scan_words("wifiData").alias("words")).dropna()
+    if labelled.isEmpty():
+        return None
+    labels = StringIndexer(inputCol="label", outputCol="labelIndex", handleInvalid="skip").fit(labelled)
+    return Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features),
+        NaiveBayes(labelCol="labelIndex", featuresCol="features", predictionCol="roomIndex", smoothing=0.1),
+        IndexToString(inputCol="roomIndex", outputCol="room", labels=labels.labels),
+    ]).fit(labels.transform(labelled))
+
+
+def predict(model: PipelineModel | None, messages: DataFrame, key: list[str]) -> DataFrame:
+    """The likeliest room of each message's scan (``key`` + ``room``); NULL without a model."""
+    scans = messages.select(*key, F.coalesce(scan_words("wifiData"), F.array().cast("array<string>")).alias("words"))
+    if model is None:
+        return scans.select(*key, F.lit(None).cast("string").alias("room"))
+    return model.transform(scans).select(*key, "room")

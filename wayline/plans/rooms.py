@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ def room_from_scan(spark: SparkSession, tables_dir: str, cut: str = "2025-03-22T
     messages = read_table(spark, tables_dir, "sensor_messages").where(F.size("wifiData") > 0)
     train = messages.where(F.col("timestampKafkaIn") < when)
     test = messages.where(F.col("timestampKafkaIn") >= when).dropDuplicates(KEY)
-    model = rooms.fit(train, KEY)
-    path = work_dir(spark, "room-model")
+    model = rooms.fit(train)
+    if model is None:
+        return rooms.predict(None, test, KEY)
+    path = work_dir(spark, "room-model") + "/model"
     model.save(path)
-    return rooms.predict(rooms.RoomModel.load(spark, path), test, KEY)
+    return rooms.predict(PipelineModel.load(path), test, KEY)
