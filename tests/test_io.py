@@ -56,9 +56,9 @@ def test_compaction_is_idempotent_and_packs_files(spark, tmp_path):
     def landing():
         return (spark.readStream.schema(SENSOR_MESSAGE).option("pathGlobFilter", "sensor_messages.parquet")
                 .parquet(folder))
-    run_to_end(archive.compact_archive(spark, landing(), lay.archive, lay.checkpoint("c"), files_per_batch=2))
+    run_to_end(archive.compact_archive(spark, landing(), lay.archive, lay.checkpoint("c")))
     files = sorted(glob.glob(f"{lay.archive}/*.parquet"))
-    run_to_end(archive.compact_archive(spark, landing(), lay.archive, lay.checkpoint("c"), files_per_batch=2))
+    run_to_end(archive.compact_archive(spark, landing(), lay.archive, lay.checkpoint("c")))
     assert sorted(glob.glob(f"{lay.archive}/*.parquet")) == files
     assert len(files) <= 2
     assert_same_rows(archive.read_archive(spark, lay.archive, schema=SENSOR_MESSAGE),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayline.functions.pose import valid_point
 from wayline.operators import messages as msg_ops
 from wayline.operators import signal as sig_ops
 from wayline.operators import trajectory as traj_ops
@@ -84,7 +85,8 @@ def speed_layer_from_topic(spark: SparkSession, tables_dir: str, deployment: str
 def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt: str = "json") -> dict[str, str]:
     """Compact, then rebuild every batch view from the whole archive. Returns the view paths.
 
-    Each view is one job over the archive; the archive read is pruned to the columns each view needs.
+    Each view is one job over the archive, pruned to the columns it needs. Distances come from the pose view just
+    written, so pose text is parsed once.
     All views of one run share a run id, and readers (``read_view``) see the newest run of each view.
     """
     run_to_end(archive.compact_archive(spark, landing, layout.archive, layout.checkpoint("compact")))
@@ -95,7 +97,8 @@ def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt
     archive.write_view(sig_ops.wifi_readings(messages), paths["wifiData"], fmt, run)
     archive.write_view(sig_ops.wifi_stats(messages), paths["wifiStats"], fmt, run)
     archive.write_view(pose_table(messages), paths["odomClean"], fmt, run)
-    archive.write_view(traj_ops.path_distance(messages), paths["odomDist"], fmt, run)
+    poses = archive.read_view(spark, paths["odomClean"], fmt, pose_table(messages).schema).where(valid_point())
+    archive.write_view(traj_ops.path_distance_of(poses, traj_ops.DEVICE_ORDER), paths["odomDist"], fmt, run)
     return paths
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.clock import format_epoch, minute_bucket
 from wayline.sources.formats import resolve
+from wayline.sources.tables import folder_names
 
 ARCHIVE_COLUMNS = ["timestampKafkaIn", "senderName", "location", "odomData", "wifiData", "timestampFind",
                    "timestampHDFS"]
@@ -48,17 +48,16 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet", schema=No
     return reader.load(path)
 
 
-def compact_archive(spark: SparkSession, landing: DataFrame, archive: str, checkpoint: str, fmt: str = "parquet",
-                    files_per_batch: int | None = None) -> StreamingQuery:
+def compact_archive(spark: SparkSession, landing: DataFrame, archive: str, checkpoint: str, fmt: str = "parquet"
+                    ) -> StreamingQuery:
     """Rewrite newly landed files into the archive in fewer, larger files, then stop.
 
     ``landing`` is a file stream over the landing area; its checkpoint records which files were consumed,
-    so a second run, or a run that finds no new file, appends nothing. Each trigger's rows are packed into
-    ``files_per_batch`` files (default: one per core, so a trigger writes in parallel without scattering
-    its rows over many small files; bound a trigger's size with ``maxFilesPerTrigger`` on ``landing``).
+    so a second run, or a run that finds no new file, appends nothing. Rows are regrouped into parts of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, one file each, whatever the size of the backlog; bound the
+    input of one trigger with ``max_bytes_per_trigger`` of ``stream_table``.
     """
-    n = files_per_batch or spark.sparkContext.defaultParallelism
-    return (landing.repartition(n).writeStream.format(resolve(spark, fmt)).outputMode("append")
+    return (landing.hint("rebalance").writeStream.format(resolve(spark, fmt)).outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(archive))
 
 
@@ -75,8 +74,7 @@ def write_view(df: DataFrame, path: str, fmt: str = "json", run: str | None = No
     return target
 
 
-def read_view(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """The newest run of a batch view."""
-    runs = spark.read.format(resolve(spark, fmt)).option("basePath", path).load(path)
-    newest = runs.agg(F.max("run")).scalar()
-    return runs.where(F.col("run") == newest).drop("run")
+def read_view(spark: SparkSession, path: str, fmt: str = "json", schema=None) -> DataFrame:
+    """The newest run of a batch view, found by the names of its run folders."""
+    newest = max(name for name in folder_names(spark, path) if name.startswith("run="))
+    return read_archive(spark, f"{path}/{newest}", fmt, schema)
