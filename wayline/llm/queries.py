@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm.alignment import align_documents
 from wayline.llm.decontamination import mark_benchmark_words
 from wayline.llm.line_dedup import remove_repeated_lines
+from wayline.llm.mixing import repetitions
 from wayline.llm.near_duplicates import near_duplicate_classes
 from wayline.llm.packing import pack_documents
+from wayline.llm.phrases import best_phrases, mine_phrases
 from wayline.llm.quality import judge_documents
 from wayline.llm.repeats import remove_repeats
 from wayline.llm.sharding import assign_shards
@@ -83,3 +86,21 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of three lines or more that stand earlier in the corpus."""
     return remove_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document enter a mix of half as many words again, with sources weighted 5, 2 and 1 in turn."""
+    mix = repetitions(_documents(spark, tables_dir), weights=(5, 2, 1), total=1.5, limit=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each other in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_documents(_documents(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that occur 100 times or more."""
+    return best_phrases(mine_phrases(_documents(spark, tables_dir), min_count=100), 2000)
