@@ -20,7 +20,8 @@ def texts(spark, *values):
 
 def test_only_one_complete_object_parses_and_a_wrong_type_blanks_its_field_alone(spark):
     good = '{"header":{"seq":1}}'
-    bad = [good + " x", good + good, f"{good},{good}", good[:-1], "", "5", "null", None]
+    bad = [good + " x", good + good, f"{good},{good}", good[:-1], "", "5", "null", None, good + "]", good + "] x", good + "],[",
+           good + ",null] x", good + ',{"textHash":1}] x', "{'header':{'seq':1}}"]
     assert [r.p for r in with_parsed(texts(spark, *bad), "t", POSE_JSON, "p").collect()] == [None] * len(bad)
     pose = with_parsed(texts(spark, '{"header":{"seq":"x","stamp":{"secs":5}}}'), "t", POSE_JSON, "p").first().p
     assert (pose.header.seq, pose.header.stamp.secs) == (None, 5)
