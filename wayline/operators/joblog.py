@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,10 +15,13 @@ EVENT_JSON = T.StructType([
     T.StructField("Submission Time", T.LongType()),
     T.StructField("Completion Time", T.LongType()),
     T.StructField("Job Result", T.StructType([T.StructField("Result", T.StringType())])),
+    T.StructField("Properties", T.StructType([T.StructField("spark.job.description", T.StringType())])),
+    T.StructField("Task Info", T.StructType([T.StructField("Executor ID", T.StringType())])),
 ])
 
 JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
+TASK_END = "SparkListenerTaskEnd"
 JOB_EVENT_PREFIX = "SparkListenerJob"
 # The serving table's time column holds this fixed instant for every event-log row: 2010-01-01T00:00:00Z.
 EVENT_LOG_EPOCH_SECONDS = 1262304000
@@ -34,7 +37,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
                     F.col("e.`Job ID`").alias("jobId"),
                     F.col("e.`Submission Time`").alias("submissionTime"),
                     F.col("e.`Completion Time`").alias("completionTime"),
-                    F.col("e.`Job Result`.Result").alias("result")))
+                    F.col("e.`Job Result`.Result").alias("result"),
+                    F.col("e.Properties.`spark.job.description`").alias("workload"),
+                    F.col("e.`Task Info`.`Executor ID`").alias("executor")))
 
 
 def job_log_rows(lines: DataFrame) -> DataFrame:
@@ -46,7 +51,8 @@ def job_log_rows(lines: DataFrame) -> DataFrame:
 
 def jobs(lines: DataFrame) -> DataFrame:
     """One row per (log, job) with a start or an end: earliest submission, latest completion and the result
-    of the latest end. Repeated lines change nothing, since every aggregate ignores repeats."""
+    of the latest end, with the workload that the first start names. Repeated lines change nothing, since every
+    aggregate ignores repeats."""
     events = parse_events(lines).where(F.col("event").isin(JOB_START, JOB_END) & F.col("jobId").isNotNull())
     is_start = F.col("event") == JOB_START
     is_end = F.col("event") == JOB_END
@@ -57,6 +63,7 @@ def jobs(lines: DataFrame) -> DataFrame:
         F.max(is_end.cast("int")).alias("hasEnd"),
         F.max_by(F.col("result"), F.when(is_end, F.struct(F.coalesce("completionTime", F.lit(-1 << 62)),
                                                           F.col("line_number")))).alias("result"),
+        F.min_by(F.col("workload"), F.when(is_start, F.col("line_number"))).alias("workload"),
     )
 
 
@@ -81,3 +88,18 @@ def job_duration_summary(lines: DataFrame) -> DataFrame:
         F.avg(millis).alias("avgMillis"),
         F.max(millis).alias("maxMillis"),
     )
+
+
+def scaling_report(lines: DataFrame) -> DataFrame:
+    """Per workload and number of executors: finished jobs, their mean and longest time, and the speed-up.
+
+    The executors of a log are those that ended a task in it. The speed-up is the workload's mean time with the fewest
+    executors divided by the mean time here; NULL if that is 0.
+    """
+    finished = jobs(lines).where(F.col("submittedMs").isNotNull() & F.col("completedMs").isNotNull())
+    executors = parse_events(lines).where(F.col("event") == TASK_END).groupBy("log_name").agg(F.count_distinct("executor").alias("executors"))
+    millis = F.col("completedMs") - F.col("submittedMs")
+    report = finished.join(executors, "log_name", "left").groupBy("workload", F.coalesce("executors", F.lit(0)).alias("executors")).agg(
+        F.count(F.lit(1)).alias("jobs"), F.avg(millis).alias("avgMillis"), F.max(millis).alias("maxMillis"))
+    fewest = F.first("avgMillis").over(Window.partitionBy("workload").orderBy("executors"))
+    return report.withColumn("speedUp", F.try_divide(fewest, F.col("avgMillis")))

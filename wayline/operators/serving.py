@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.clock import hour_bucket, look_back
+from wayline.schemas import VIEW_JSON
 from wayline.sources.feeds import parse_view, view_rows, view_topic
 
 ODOMETRY_COLUMNS = ["__time", "senderName", "location", "seq", "frame_id", "secs", "nanoSecs", "positionX",
@@ -96,6 +97,27 @@ def backfill_odometry(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
     return merge_layers(feed, deployment, cutoff).select("origin", *ODOMETRY_COLUMNS)
 
 
+def compare_layers(feed: DataFrame, deployment: str = "site-a") -> DataFrame:
+    """Every distinct pose of either layer once, with its ``hour`` and the ``layer`` that has it: both, batch or speed.
+
+    Poses are equal if all their fields are, absent ones included, so redeliveries change nothing. Streamed poses after the
+    batch layer's latest are left out, as no batch run has seen them yet.
+    """
+    rows = view_rows(feed, deployment, "odomClean", ("speed", "batch"))
+    latest = rows.where(F.col("origin") == "batch").agg(F.max("__time")).scalar()
+    pose = [f.name for f in VIEW_JSON["odomClean"].fields]
+    found = rows.where(F.col("__time") <= latest).groupBy("__time", *pose).agg(
+        F.min("origin").alias("_least"), F.max("origin").alias("_most"))
+    layer = F.when(F.col("_least") == F.col("_most"), F.col("_least")).otherwise("both")
+    return found.select(hour_bucket("__time").alias("hour"), *pose, layer.alias("layer"))
+
+
+def layer_counts(compared: DataFrame) -> DataFrame:
+    """Per hour: poses found in both layers, only in the batch layer and only in the streamed one."""
+    only = lambda layer: F.count_if(F.col("layer") == layer)
+    return compared.groupBy("hour").agg(only("both").alias("inBoth"), only("batch").alias("onlyBatch"), only("speed").alias("onlySpeed"))
+
+
 # ------------------------------------------------------------------------------------ filters and top-k
 
 def for_sender(df: DataFrame, sender: str, column: str = "senderName") -> DataFrame:

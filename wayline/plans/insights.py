@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators import insights
+from wayline.operators import fingerprints, insights, pose_schema
 from wayline.sources.tables import read_table
 
 MESSAGES = "sensor_messages"
@@ -39,3 +39,13 @@ def fleet_activity(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-2
 def wifi_coverage_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access points heard, and how strongly, in each five-metre square."""
     return insights.wifi_coverage_map(read_table(spark, tables_dir, MESSAGES))
+
+
+def scan_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose scan lies far from the fingerprint of the room that they report."""
+    return fingerprints.scan_outliers(read_table(spark, tables_dir, MESSAGES))
+
+
+def pose_schema_report(spark: SparkSession, tables_dir: str, sample: str = pose_schema.SAMPLE_POSE) -> DataFrame:
+    """How many archived poses fill, lack or mistype each field of a sample pose."""
+    return pose_schema.pose_schema_report(read_table(spark, tables_dir, MESSAGES), sample)

@@ -17,7 +17,7 @@ from wayline.session import work_dir
 from wayline.sources import archive
 from wayline.sources.feeds import decoded_messages, undecodable_records
 from wayline.sources.tables import read_table, stream_table
-from wayline.sources.topics import encode_messages, write_messages
+from wayline.sources.topics import encode_messages, encode_messages_avro, write_messages, write_records
 from wayline.streaming.changelog import run_to_end
 from wayline.streaming.signal import stats_messages
 
@@ -59,6 +59,14 @@ def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads
 
 
+def replay_messages_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived messages as Avro payloads, also written to the replay topic."""
+    lay = Layout(work_dir(spark, "replay-messages-avro"))
+    payloads = encode_messages_avro(read_table(spark, tables_dir, MESSAGES))
+    write_records(payloads, lay.topic("sensor-replay"))
+    return payloads
+
+
 def wifi_stats_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics per robot and room as JSON messages, each sent as one message to the statistics topic."""
     lay = Layout(work_dir(spark, "wifi-stats-feed"))

@@ -21,3 +21,8 @@ def job_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs, finished, failed and their times per application log."""
     return joblog.job_duration_summary(read_table(spark, tables_dir, EVENTS))
+
+
+def scaling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processing time of each workload by number of executors, with the speed-up gained."""
+    return joblog.scaling_report(read_table(spark, tables_dir, EVENTS))

@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wayline.functions.avro import with_datum
 from wayline.functions.pose import valid_point
 from wayline.operators import messages as msg_ops
 from wayline.operators import signal as sig_ops
 from wayline.operators import trajectory as traj_ops
 from wayline.operators.poses import pose_table
 from wayline.plans.layout import Layout
-from wayline.schemas import SENSOR_MESSAGE
+from wayline.schemas import MESSAGE_JSON, SENSOR_MESSAGE
 from wayline.session import work_dir
 from wayline.sources import archive
-from wayline.sources.feeds import decode_messages
+from wayline.sources.feeds import decode_messages, flatten_messages
 from wayline.sources.tables import stream_table
+from wayline.sources.topics import read_topic
 from wayline.streaming import signal as st
 from wayline.streaming import trajectory as sd
-from wayline.streaming.changelog import run_to_end
+from wayline.streaming.changelog import BATCH, batches, read_changelog, run_to_end, write_batch
 
 VIEWS = ("lastSeen", "wifiData", "wifiStats", "odomClean", "odomDist")
 
@@ -65,6 +67,31 @@ def start_speed_layer_from_topic(records: DataFrame, layout: Layout, trigger: di
     return [quarantine, *start_speed_layer(messages, layout, trig)]
 
 
+def start_avro_ingest(records: DataFrame, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+    """Land the messages of a topic with Avro payloads; records that do not decode go to a quarantine table.
+
+    Each trigger decodes its records once and writes both tables into folders of its own, which a retried trigger replaces.
+    """
+    def handle(df: DataFrame, batch_id: int) -> None:
+        decoded = with_datum(df.select("partition", "offset", "timestamp", "value"), "value", MESSAGE_JSON, "message").persist()
+        try:
+            landed = decoded.where(F.col("message").isNotNull())
+            write_batch(flatten_messages(landed, keep={"partition": "kafkaPartition", "offset": "kafkaOffset"}), layout.archive, batch_id)
+            write_batch(decoded.where(F.col("message").isNull()).drop("message"), layout.view("quarantine"), batch_id)
+        finally:
+            decoded.unpersist()
+
+    return (records.writeStream.option("checkpointLocation", layout.checkpoint("avro")).foreachBatch(batches(handle))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def ingest_avro_topic(spark: SparkSession, layout: Layout, topic: str = "sensor", max_per_trigger: int | None = None) -> DataFrame:
+    """Land all that a topic with Avro payloads holds by now; return the archive."""
+    run_to_end(start_avro_ingest(read_topic(spark, layout.topic(topic), max_per_trigger), layout))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SENSOR_MESSAGE)
+    return read_changelog(spark, layout.archive, columns).drop(BATCH)
+
+
 def speed_layer(spark: SparkSession, tables_dir: str, deployment: str = "site-a") -> DataFrame:
     """Run the speed layer over the landed messages as a stream; return the final statistics."""
     layout = Layout(work_dir(spark, "speed-layer"), deployment)

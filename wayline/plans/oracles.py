@@ -17,8 +17,8 @@ CONTINUES = {
     "_views": ["serve_odometry", "serve_distance", "serve_wifi_stats", "merge_layers", "backfill_odometry",
                "latest_wifi_stats", "latest_distance", "wifi_by_location", "wifi_max", "wifi_min", "wifi_latest_avg",
                "distance_history", "path_over_time", "wifi_history", "wifi_history_recent", "sender_dashboard",
-               "serve_wifi_readings", "path_last_steps"],
-    "_jobs": ["job_log_ingest", "job_durations", "job_duration_summary"],
+               "serve_wifi_readings", "path_last_steps", "audit_layers"],
+    "_jobs": ["job_log_ingest", "job_durations", "job_duration_summary", "scaling_report"],
 }
 
 

@@ -154,3 +154,15 @@ def wifi_history_recent(spark: SparkSession, tables_dir: str, sender: str = DEFA
 def sender_dashboard(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
     """Every dashboard number for every robot at once."""
     return ops.sender_dashboard(_feed(spark, tables_dir), deployment)
+
+
+def audit_layers(spark: SparkSession, tables_dir: str, deployment: str = DEFAULT_DEPLOYMENT) -> DataFrame:
+    """Compare the batch poses with the streamed ones, hour by hour.
+
+    The poses are written once, in a folder for each outcome (``layer=batch`` and ``layer=speed`` hold what the other layer
+    lost), and counted from there.
+    """
+    audit = Layout(work_dir(spark, "audit-layers"), deployment).view("layerAudit")
+    compared = ops.compare_layers(_feed(spark, tables_dir), deployment)
+    compared.write.partitionBy("layer").parquet(audit)
+    return ops.layer_counts(spark.read.schema(compared.schema).parquet(audit))

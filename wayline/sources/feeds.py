@@ -101,12 +101,14 @@ def view_rows(feed: DataFrame, deployment: str, view: str, origins: tuple[str, .
     return parse_view(rows, view, keep).where("accepted").drop("accepted")
 
 
-def flatten_messages(decoded: DataFrame, message: str = "message", time: str = "timestamp") -> DataFrame:
+def flatten_messages(decoded: DataFrame, message: str = "message", time: str = "timestamp",
+                     keep: dict[str, str] | None = None) -> DataFrame:
     """Lift the five fields of a decoded message struct next to the broker time (``timestampKafkaIn``).
 
-    For payloads decoded into one struct column (for example by an Avro decoder where one is available).
+    For payloads decoded into one struct column, as by ``functions.avro.with_datum``. ``keep`` names further columns of the
+    record and what to call them.
     """
     m = F.col(message)
-    return decoded.select(F.col(time).alias("timestampKafkaIn"), m["senderName"].alias("senderName"),
+    return decoded.select(F.col(time).alias("timestampKafkaIn"), *(F.col(c).alias(n) for c, n in (keep or {}).items()), m["senderName"].alias("senderName"),
                           m["location"].alias("location"), m["findTimestamp"].alias("findTimestamp"),
                           m["odomData"].alias("odomData"), m["wifiData"].alias("wifiData"))

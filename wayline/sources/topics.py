@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.schemas import TOPIC_RECORD
+from wayline.functions.avro import to_avro
+from wayline.schemas import MESSAGE_JSON, TOPIC_RECORD
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,23 @@ def encode_messages(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("timestampKafkaIn").alias("timestamp"), F.encode(payload, "UTF-8").alias("value"))
 
 
+def encode_messages_avro(messages: DataFrame) -> DataFrame:
+    """Sensor messages as bare Avro datums, the live topic's payloads: (timestamp, value binary).
+
+    The record has no unions, so messages with a NULL field, pose or signal have no such form and are left out.
+    """
+    payload = to_avro(F.struct(*MESSAGE_JSON.fieldNames()), MESSAGE_JSON)
+    return messages.select(F.col("timestampKafkaIn").alias("timestamp"), payload.alias("value")).where(F.col("value").isNotNull())
+
+
+def write_records(df: DataFrame, topic: Topic) -> None:
+    """Append records with binary values to a topic. Offline they are Parquet files that ``read_topic`` reads back."""
+    if topic.servers:
+        write_messages(df, topic)
+    else:
+        df.write.mode("append").parquet(topic.folder)
+
+
 def write_messages(df: DataFrame, topic: Topic, batch_id: int | None = None) -> None:
     """Publish a batch of rows with a ``value`` column (and optional ``key``) to a topic."""
     if topic.servers:
