@@ -80,8 +80,7 @@ def stream_path_distance_bounded(spark: SparkSession, tables_dir: str, delay_sec
 def stream_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored running values after the whole stream was read."""
     lay = _layout(spark, "stream-running-average")
-    q = st.start_running_average(stream_table(spark, tables_dir, MESSAGES), lay.store("readings"),
-                                 lay.store("running"), lay.checkpoint("running"))
+    q = st.start_running_average(stream_table(spark, tables_dir, MESSAGES), lay.store("running"), lay.checkpoint("running"))
     run_to_end(q)
     return st.current_running_average(spark, lay.store("running"))
 
@@ -95,6 +94,15 @@ def stream_windowed_wifi_stats(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(lay.view("windowedStats"))
 
 
+def stream_wifi_signal_trend(spark: SparkSession, tables_dir: str, size: str = "1 hour", slide: str = "10 minutes",
+                             delay: str = "5 seconds") -> DataFrame:
+    """Smoothed signal per robot in overlapping windows, each emitted once when the watermark passes its end."""
+    lay = _layout(spark, "stream-wifi-signal-trend")
+    run_to_end(st.start_windowed_stats(stream_table(spark, tables_dir, MESSAGES), lay.view("signalTrend"), lay.checkpoint("signalTrend"),
+                                       size, delay, slide=slide, by=["senderName"]))
+    return spark.read.parquet(lay.view("signalTrend"))
+
+
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed word counts of the text topic behind a 30-second watermark."""
     lay = _layout(spark, "stream-word-count")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.sources.tables import path_kind
+from wayline.sources.tables import folder_names, path_kind
 
 BATCH = "batchId"
 
@@ -37,6 +38,47 @@ def current_state(changelog: DataFrame, keys: Sequence[str], order: Sequence[str
     return last.select(*keys, *[F.col(f"_s.`{c}`").alias(c) for c in values])
 
 
+def _triggers(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the triggers that wrote to a changelog, from the names of its folders."""
+    names = folder_names(spark, folder) if path_kind(spark, folder) else []
+    return sorted(int(n.removeprefix(f"{BATCH}=")) for n in names if n.startswith(f"{BATCH}="))
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One current row for each key, kept by a stream in ``folder``.
+
+    A trigger writes the keys that it changed. After every ``every`` triggers it also writes the whole table. A reader takes
+    the newest whole table and the changes since, so neither reading nor writing gets slower with the number of triggers.
+    """
+
+    folder: str
+    keys: tuple[str, ...]
+    every: int = 20
+
+    def _since_whole(self, spark: SparkSession, before: int) -> tuple[list[str], int]:
+        """Folders that hold the table as it was before a trigger, and how many of them are changes."""
+        whole = [t for t in _triggers(spark, f"{self.folder}/whole") if t < before]
+        changes = [t for t in _triggers(spark, f"{self.folder}/changes") if (not whole or t > whole[-1]) and t < before]
+        return [*(f"{self.folder}/whole/{BATCH}={t}" for t in whole[-1:]), *(f"{self.folder}/changes/{BATCH}={t}" for t in changes)], len(changes)
+
+    def read(self, spark: SparkSession, before: int = 1 << 62) -> DataFrame | None:
+        """The table before a trigger (a retried trigger does not see what it wrote); None if nothing was written yet."""
+        folders, _ = self._since_whole(spark, before)
+        if not folders:
+            return None
+        number = F.regexp_extract(F.col("_metadata.file_path"), f"/{BATCH}=([0-9]+)/", 1).cast("long")
+        return current_state(spark.read.parquet(*folders).withColumn(BATCH, number), self.keys)
+
+    def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the rows of the keys in ``changes``; return these as written."""
+        spark = changes.sparkSession
+        write_batch(changes, f"{self.folder}/changes", batch_id)
+        if self._since_whole(spark, batch_id + 1)[1] >= self.every:
+            write_batch(self.read(spark, batch_id + 1), f"{self.folder}/whole", batch_id)
+        return spark.read.parquet(f"{self.folder}/changes/{BATCH}={batch_id}")
+
+
 def run_to_end(query) -> None:
     """Wait for a query started with ``availableNow`` to drain its input; re-raise its failure."""
     query.awaitTermination()

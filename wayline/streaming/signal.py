@@ -3,7 +3,9 @@ average revised by late readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +13,7 @@ from wayline.functions.wifi import scan_mean
 from wayline.operators import signal
 from wayline.operators.ordered import running_totals
 from wayline.sources.topics import Topic, json_value, publish_batch, write_messages
-from wayline.streaming.changelog import batches, current_state, read_changelog, write_batch
+from wayline.streaming.changelog import KeyedTable, batches, current_state, read_changelog, write_batch
 
 STATS_KEYS = ["senderName", "location"]
 STATS_COLUMNS = ("senderName string, location string, lastSeen timestamp, maxWifi double, minWifi double, avgWifi double, "
@@ -76,84 +78,76 @@ def start_feed(rows: DataFrame, folder: str, checkpoint: str, topic: Topic | Non
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def windowed_stats(stream: DataFrame, size: str = "10 seconds", delay: str = "5 seconds") -> DataFrame:
-    """Statistics per robot and room in tumbling broker-time windows behind a watermark (append mode:
-    each window is emitted once, after the watermark passes its end; rows behind it are dropped)."""
-    readings = (stream.select("senderName", "location", "timestampKafkaIn", scan_mean("wifiData").alias("wifiAvg"))
+def windowed_stats(stream: DataFrame, size: str = "10 seconds", delay: str = "5 seconds", slide: str | None = None,
+                   by: Sequence[str] = STATS_KEYS) -> DataFrame:
+    """Statistics per robot and room (or ``by``) in broker-time windows behind a watermark (append mode: each window is
+    emitted once, after the watermark passes its end; rows behind it are dropped). With ``slide`` the windows overlap, and
+    one starts every ``slide``."""
+    readings = (stream.select(*by, "timestampKafkaIn", scan_mean("wifiData").alias("wifiAvg"))
                 .withWatermark("timestampKafkaIn", delay))
-    stats = readings.groupBy(F.window("timestampKafkaIn", size), *STATS_KEYS).agg(
+    stats = readings.groupBy(F.window("timestampKafkaIn", size, slide), *by).agg(
         F.max("wifiAvg").alias("maxWifi"), F.min("wifiAvg").alias("minWifi"), F.avg("wifiAvg").alias("avgWifi"),
         F.count("wifiAvg").alias("readings"))
     return stats.select(F.col("window.start").alias("windowStart"), F.col("window.end").alias("windowEnd"),
-                        *STATS_KEYS, "maxWifi", "minWifi", "avgWifi", "readings")
+                        *by, "maxWifi", "minWifi", "avgWifi", "readings")
 
 
-def start_windowed_stats(stream: DataFrame, path: str, checkpoint: str, size: str = "10 seconds",
-                         delay: str = "5 seconds", trigger: dict | None = None) -> StreamingQuery:
+def start_windowed_stats(stream: DataFrame, path: str, checkpoint: str, size: str = "10 seconds", delay: str = "5 seconds",
+                         trigger: dict | None = None, slide: str | None = None, by: Sequence[str] = STATS_KEYS) -> StreamingQuery:
     """Append closed windows to Parquet files (the file sink is exactly-once)."""
-    writer = (windowed_stats(stream, size, delay).writeStream.outputMode("append").format("parquet")
+    writer = (windowed_stats(stream, size, delay, slide, by).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start(path)
 
 
-def start_running_average(stream: DataFrame, store: str, values: str, checkpoint: str,
-                          bucket_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+READING = ["timestampKafkaIn", "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg"]
+RUNNING_COLUMNS = ("timestamp timestamp, senderName string, kafkaPartition int, kafkaOffset long, wifiAvg double, runningSum double, "
+                   "runningCount long, runningAvg double")
+
+
+def _totals(values: str) -> KeyedTable:
+    return KeyedTable(f"{values}/totals", ("bucket",))
+
+
+def start_running_average(stream: DataFrame, values: str, checkpoint: str, bucket_seconds: int = 3600,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the global running average current; a late reading revises every later reading.
 
-    Readings and running values are kept per broker-time bucket (``bucket_seconds``). A trigger stores its
-    readings, then recomputes the buckets from its earliest reading's bucket onward: their readings get
-    running values (chunked RANGE-frame sums) offset by the totals of all earlier buckets, which come from
-    a small per-bucket totals table. Earlier buckets are untouched, so a trigger of in-order readings costs
-    its own bucket, not the history. Recomputed buckets are written as version ``<id>``; the current values
-    of a bucket are its latest version, so a retried trigger simply rewrites its own version.
+    Readings are kept by bucket of broker time, with the running sum and count within their bucket. The buckets' totals are a
+    table of their own, and are added on reading. So a late reading rewrites its own bucket alone. Each bucket keeps its
+    versions apart, and the totals name the current one; a retried trigger rewrites its own version.
     """
-    width = bucket_seconds * 1000
+    rows, totals = f"{values}/rows", _totals(values)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        readings = (df.select("timestampKafkaIn", "senderName", "kafkaPartition", "kafkaOffset",
-                              scan_mean("wifiData").alias("wifiAvg"))
-                    .where(F.col("wifiAvg").isNotNull())
-                    .withColumn("bucket", F.floor(F.unix_millis("timestampKafkaIn") / F.lit(width)).cast("long")))
-        if readings.isEmpty():
-            return
-        readings.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batchId={batch_id}")
-        first = spark.read.parquet(f"{store}/batchId={batch_id}").agg(F.min("bucket")).first()[0]
-        stored = spark.read.parquet(store).where((F.col("batchId") <= batch_id) & (F.col("bucket") >= first))
-        totals = stored.groupBy("bucket").agg(F.sum("wifiAvg").alias("sum"), F.count("wifiAvg").alias("count"))
-        totals.write.mode("overwrite").parquet(f"{values}/totals/version={batch_id}")
-        earlier = _latest_versions(spark, f"{values}/totals", batch_id).where(F.col("bucket") < first)
-        # totals of all earlier buckets, as scalar subqueries (one value each, computed by Spark)
-        base_sum = earlier.agg(F.coalesce(F.sum("sum"), F.lit(0.0))).scalar()
-        base_cnt = earlier.agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-        running = _running(stored.drop("batchId").select("bucket", "timestampKafkaIn", "senderName",
-                                                         "kafkaPartition", "kafkaOffset", "wifiAvg"))
-        out = running.select(
-            "bucket", "timestamp", "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg",
-            (F.col("runningSum") + base_sum).alias("runningSum"),
-            (F.col("runningCount") + base_cnt).cast("long").alias("runningCount"))
-        out.write.mode("overwrite").partitionBy("bucket").parquet(f"{values}/rows/version={batch_id}")
+        bucket = F.floor(F.unix_millis("timestampKafkaIn") / (bucket_seconds * 1000)).cast("long")
+        new = df.withColumn("wifiAvg", scan_mean("wifiData")).where(F.col("wifiAvg").isNotNull()).select(*READING, bucket.alias("bucket")).persist()
+        touched = new.select("bucket").distinct()
+        known = totals.read(spark, batch_id)
+        stored = known.join(touched, "bucket", "left_semi").select("bucket", "version").collect() if known else []
+        both = new
+        if stored:
+            folders = (f"{rows}/bucket={r.bucket}/version={r.version}" for r in stored)
+            both = new.unionByName(spark.read.option("basePath", rows).parquet(*folders).select(*new.columns))
+        within = running_totals(both.withColumn("_ms", F.unix_millis("timestampKafkaIn")), ["bucket"], "_ms", "wifiAvg", width=60_000)
+        (within.drop("_ms").withColumn("version", F.lit(batch_id)).hint("rebalance", "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(rows))
+        totals.write(both.groupBy("bucket").agg(F.sum("wifiAvg").alias("sum"), F.count("wifiAvg").alias("count"), F.lit(batch_id).alias("version")), batch_id)
+        new.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _latest_versions(spark: SparkSession, folder: str, upto: int) -> DataFrame:
-    """Rows of the latest version (at most ``upto``) of every bucket in a bucket-versioned table."""
-    rows = spark.read.parquet(folder).where(F.col("version") <= upto)
-    latest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
-    return rows.join(latest, on=["bucket", "version"], how="left_semi")
-
-
-def _running(readings: DataFrame) -> DataFrame:
-    with_ms = readings.withColumn("_ms", F.unix_millis("timestampKafkaIn"))
-    totals = running_totals(with_ms, [], "_ms", "wifiAvg", width=60_000)
-    return totals.select("bucket", F.col("timestampKafkaIn").alias("timestamp"), "senderName", "kafkaPartition",
-                         "kafkaOffset", "wifiAvg", "runningSum", "runningCount")
-
-
 def current_running_average(spark: SparkSession, values: str) -> DataFrame:
-    """The stored running values: every bucket's latest version."""
-    rows = _latest_versions(spark, f"{values}/rows", 1 << 62)
-    return rows.select("timestamp", "senderName", "kafkaPartition", "kafkaOffset", "wifiAvg", "runningSum",
-                       "runningCount", (F.col("runningSum") / F.col("runningCount")).alias("runningAvg"))
+    """The running values: those within each bucket, plus the totals of all earlier buckets (one row each)."""
+    totals = _totals(values).read(spark)
+    if totals is None:
+        return spark.createDataFrame([], RUNNING_COLUMNS)
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("bucket", "version", F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)).alias("_sum"),
+                           F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_count"))
+    total, count = F.col("runningSum") + F.col("_sum"), F.col("runningCount") + F.col("_count")
+    return spark.read.parquet(f"{values}/rows").join(before, ["bucket", "version"]).select(
+        F.col("timestampKafkaIn").alias("timestamp"), *READING[1:], total.alias("runningSum"), count.alias("runningCount"), (total / count).alias("runningAvg"))

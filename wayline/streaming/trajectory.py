@@ -1,28 +1,26 @@
 """Streaming distance travelled.
 
-* Exact: poses are stored per trigger, and a one-row state per robot extends the total while poses come
-  in device-time order; a robot that receives a late pose is recomputed from its stored poses, so the pose
-  lands in its place. The store grows with history, as exactness requires; the recomputation is the
-  chunked batch operator, so no robot's history must fit in one task.
-* Arrival order: constant state per robot (running total, last point, latest time), kept as a small state
-  table versioned per trigger; each trigger's poses are appended after those of earlier triggers.
+* Exact: poses are stored by hour of device time. Each robot's path within an hour is summed up in one row, with its
+  ends. A pose, however late, changes the row of its own hour, and the rows of its robot are linked up again.
+* Arrival order: constant state per robot (running total, last point, latest time); each trigger's poses are appended
+  after those of earlier triggers.
 * Bounded: as exact, but poses behind a watermark on device time are folded into a fixed total and dropped
   from the store, so state stays bounded by the lateness allowed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.functions.pose import distance_3d
-from wayline.operators.ordered import step_lengths
+from wayline.operators.ordered import HOUR, step_lengths
 from wayline.operators.poses import kept_poses
 from wayline.operators.trajectory import ARRIVAL_ORDER, DEVICE_ORDER
-from wayline.sources.tables import path_kind
+from wayline.sources.tables import folder_names, path_kind
 from wayline.sources.topics import Topic, publish_batch
-from wayline.streaming.changelog import batches, current_state, read_changelog, write_batch
+from wayline.streaming.changelog import BATCH, KeyedTable, batches, current_state, read_changelog, write_batch
 
 POSE_KEEP = ["timestampKafkaIn", "senderName"]
 
@@ -32,95 +30,73 @@ def distance_messages(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("senderName").alias("sendername"), "timestamp", "distance")
 
 
+def _read_hours(spark: SparkSession, poses: str, hours: list[int]) -> DataFrame:
+    """The stored poses of some hours; no other folder is listed or read."""
+    return spark.read.option("basePath", poses).parquet(*(f"{poses}/hour={h}" for h in hours))
+
+
+def linked_hours(hours: DataFrame) -> DataFrame:
+    """Each robot's latest time and distance, from its path in every hour and the steps between these."""
+    before = F.lag("last").over(Window.partitionBy("senderName").orderBy("hour"))
+    linked = hours.withColumn("before", before)
+    link = distance_3d(*(F.col(f"before.{c}") for c in "xyz"), *(F.col(f"first.{c}") for c in "xyz"))
+    return linked.groupBy("senderName").agg(F.max("latest").alias("timestamp"), F.sum(F.col("distance") + F.coalesce(link, F.lit(0.0))).alias("distance"))
+
+
 def start_exact_distance(stream: DataFrame, store: str, changelog: str, checkpoint: str, topic: Topic | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep each robot's device-time distance current; emit the robots each trigger changed.
 
-    Poses are stored per trigger. A one-row state per robot holds its total, last point and last device-time
-    key. When all of a robot's new poses come after its last key (the common case) the total grows by the
-    link to the new poses and their own path, at the cost of the trigger alone. A robot that received a
-    late pose is recomputed from its stored poses with the chunked batch operator, so the pose lands in
-    its place.
+    A trigger stores its poses and reads back the hours that they fall in. It sums up these hours anew for its robots, and
+    links each robot's hours, one row each. Poses of other hours are not read.
     """
-    order_key = F.struct(*[F.col(c) for c in DEVICE_ORDER])
+    poses, hours = f"{store}/poses", KeyedTable(f"{store}/hours", ("senderName", "hour"))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        state = f"{store}/state"
-        poses = f"{store}/poses"
-        write_batch(kept_poses(df, POSE_KEEP), poses, batch_id)
-        new = spark.read.parquet(poses).where(F.col("batchId") == batch_id).drop("batchId")
-        seg = (step_lengths(new, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn", with_ends=True)
-               .join(new.groupBy("senderName").agg(F.min(order_key).alias("minKey"), F.max(order_key).alias("maxKey")),
-                     on="senderName", how="inner"))
-        prev = _previous_state(spark, state, batch_id)
-        if prev is None:
-            updated = seg.select("senderName", F.col("distance").alias("total"), "last",
-                                 F.col("maxKey").alias("lastKey"), "latest")
-            untouched = None
-        else:
-            j = seg.alias("s").join(prev.alias("p"), on="senderName", how="left")
-            in_order = F.col("p.lastKey").isNull() | (F.col("s.minKey") >= F.col("p.lastKey"))
-            link = distance_3d(F.col("p.last.x"), F.col("p.last.y"), F.col("p.last.z"),
-                               F.col("s.first.x"), F.col("s.first.y"), F.col("s.first.z"))
-            appended = j.where(in_order).select(
-                "senderName",
-                (F.coalesce(F.col("p.total"), F.lit(0.0)) + F.coalesce(link, F.lit(0.0))
-                 + F.col("s.distance")).alias("total"),
-                F.col("s.last").alias("last"), F.col("s.maxKey").alias("lastKey"),
-                F.greatest(F.col("s.latest"), F.col("p.latest")).alias("latest"))
-            late = j.where(~in_order).select("senderName")
-            history = (spark.read.parquet(poses).where(F.col("batchId") <= batch_id).drop("batchId")
-                       .join(late, on="senderName", how="left_semi"))
-            recomputed = (step_lengths(history, ["senderName"], DEVICE_ORDER, latest="timestampKafkaIn",
-                                       with_ends=True)
-                          .join(history.groupBy("senderName").agg(F.max(order_key).alias("lastKey")),
-                                on="senderName", how="inner")
-                          .select("senderName", F.col("distance").alias("total"), "last", "lastKey", "latest"))
-            updated = appended.unionByName(recomputed)
-            untouched = prev.join(seg.select("senderName"), on="senderName", how="left_anti")
-        updated = updated.persist()
-        full = updated if untouched is None else untouched.unionByName(updated)
-        full.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
-        changes = updated.select("senderName", F.col("latest").alias("timestamp"), F.col("total").alias("distance"))
-        write_batch(changes, changelog, batch_id)
-        if topic is not None:
-            publish_batch(distance_messages(changes), topic, batch_id)
-        updated.unpersist()
+        new = kept_poses(df, POSE_KEEP).withColumn("hour", F.floor(F.col("secs") / HOUR)).withColumn(BATCH, F.lit(batch_id)).persist()
+        touched = [r.hour for r in new.select("hour").distinct().collect()]
+        if touched:
+            # each hour has a folder for each trigger, so a retried trigger replaces its own poses only
+            (new.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", BATCH).parquet(poses))
+            stored = _read_hours(spark, poses, touched).where(F.col(BATCH) <= batch_id)
+            stored = stored.join(new.select("senderName", "hour").distinct(), ["senderName", "hour"], "left_semi")
+            hours.write(step_lengths(stored, ["senderName", "hour"], DEVICE_ORDER, latest="timestampKafkaIn", with_ends=True), batch_id)
+            changes = linked_hours(hours.read(spark, batch_id + 1).join(new.select("senderName").distinct(), "senderName", "left_semi"))
+            _emit(changes, changelog, topic, batch_id)
+        new.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _emit(changes: DataFrame, changelog: str, topic: Topic | None, batch_id: int) -> None:
+    """Write a trigger's new distances to the changelog, and publish them from there."""
+    write_batch(changes, changelog, batch_id)
+    if topic is not None:
+        publish_batch(distance_messages(changes.sparkSession.read.parquet(f"{changelog}/{BATCH}={batch_id}")), topic, batch_id)
+
+
 def start_arrival_distance(stream: DataFrame, state: str, changelog: str, checkpoint: str,
                            topic: Topic | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each robot's arrival-order distance current with constant state per robot."""
+    """Keep each robot's arrival-order distance current with constant state per robot.
+
+    A trigger reads the state of its own robots and writes it anew, whatever came before.
+    """
+    robots = KeyedTable(state, ("senderName",))
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        poses = kept_poses(df, POSE_KEEP)
-        seg = step_lengths(poses, ["senderName"], ARRIVAL_ORDER, latest="timestampKafkaIn", with_ends=True)
-        prev = _previous_state(spark, state, batch_id)
+        seg = step_lengths(kept_poses(df, POSE_KEEP), ["senderName"], ARRIVAL_ORDER, latest="timestampKafkaIn", with_ends=True)
+        prev = robots.read(df.sparkSession, batch_id)
         if prev is None:
             new = seg.select("senderName", F.col("distance").alias("total"), "last", "latest")
         else:
-            j = seg.alias("s").join(prev.alias("p"), on="senderName", how="full_outer")
-            link = distance_3d(F.col("p.last.x"), F.col("p.last.y"), F.col("p.last.z"),
-                               F.col("s.first.x"), F.col("s.first.y"), F.col("s.first.z"))
-            new = j.select(
-                "senderName",
-                (F.coalesce(F.col("p.total"), F.lit(0.0)) + F.coalesce(link, F.lit(0.0))
-                 + F.coalesce(F.col("s.distance"), F.lit(0.0))).alias("total"),
-                F.coalesce(F.col("s.last"), F.col("p.last")).alias("last"),
-                F.greatest(F.col("s.latest"), F.col("p.latest")).alias("latest"),
-                F.col("s.distance").isNotNull().alias("_changed"))
-        new = new.persist()
-        new.drop("_changed").write.mode("overwrite").parquet(f"{state}/version={batch_id}")
-        changed = new.where(F.col("_changed")) if "_changed" in new.columns else new
-        changes = changed.select("senderName", F.col("latest").alias("timestamp"), F.col("total").alias("distance"))
-        write_batch(changes, changelog, batch_id)
-        if topic is not None:
-            publish_batch(distance_messages(changes), topic, batch_id)
-        new.unpersist()
+            link = distance_3d(*(F.col(f"p.last.{c}") for c in "xyz"), *(F.col(f"s.first.{c}") for c in "xyz"))
+            new = seg.alias("s").join(prev.alias("p"), on="senderName", how="left").select(
+                "senderName", (F.coalesce("p.total", F.lit(0.0)) + F.coalesce(link, F.lit(0.0)) + F.col("s.distance")).alias("total"),
+                F.col("s.last").alias("last"), F.greatest("s.latest", "p.latest").alias("latest"))
+        changed = robots.write(new, batch_id)
+        _emit(changed.select("senderName", F.col("latest").alias("timestamp"), F.col("total").alias("distance")), changelog, topic, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -128,14 +104,9 @@ def start_arrival_distance(stream: DataFrame, state: str, changelog: str, checkp
 
 def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
     """The state table of the latest trigger before ``batch_id`` (a retry ignores its own partial output)."""
-    if path_kind(spark, state) is None:
-        return None
-    versions = spark.read.parquet(state)
-    earlier = versions.where(F.col("version") < batch_id)
-    latest = earlier.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return earlier.where(F.col("version") == latest).drop("version")
+    names = folder_names(spark, state) if path_kind(spark, state) else []
+    earlier = [v for v in (int(n.removeprefix("version=")) for n in names if n.startswith("version=")) if v < batch_id]
+    return spark.read.parquet(f"{state}/version={max(earlier)}") if earlier else None
 
 
 def current_distance(spark: SparkSession, changelog: str) -> DataFrame:
