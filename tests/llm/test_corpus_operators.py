@@ -84,8 +84,11 @@ def test_counted_tokens_equal_the_library_s_wherever_chunks_are_cut(docs, monkey
     assert {r.doc_id: r.n_tokens for r in count_tokens(docs, VOCABULARY).collect()} == expected
     monkeypatch.setattr("wayline.llm.token_counts.CHUNK_BYTES", 7)
     counter = TokenCounter(VOCABULARY)
-    plain = {i: t for i, t in bytes_of(docs).items() if "<|" not in t}
-    assert {i: counter.count(t.encode()) for i, t in plain.items()} == {i: expected[i] for i in plain}
+    assert {i: counter.count(t.encode()) for i, t in bytes_of(docs).items()} == expected
+    for text in ("A b<|EndOfText|>C <|startoftext|> d", "x <|ENDOFTEXT|> <| |> <", "<|endoftext|><|STARTOFTEXT|>"):
+        for size in range(1, 30):
+            monkeypatch.setattr("wayline.llm.token_counts.CHUNK_BYTES", size)
+            assert counter.count(text.encode()) == len(encode(text, add_special_tokens=False).ids)
 
 
 def test_packing_fills_sequences_without_gaps_and_keeps_every_piece(docs):
@@ -151,6 +154,7 @@ def test_repeats_match_all_windows(docs):
             if seen[text[k : k + 400]] > 1:
                 gone[k : k + 400] = b"\1" * 400
         left = bytes(c for c, g in zip(text, gone) if not g)
+        assert r.text == left.decode(errors="ignore")
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest())
 
 
@@ -194,3 +198,56 @@ def test_files_inherit_the_nearest_licence(spark):
              (4, "r/g.py", "code"), (5, "r/a/h.py", "This work is licensed under the GNU General Public License, version 3."), (6, "q/f.py", "the code"), (7, None, None)]
     found = {r.doc_id: (r.license, r.inherited_from) for r in scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {1: ("MIT", None), 2: ("Apache-2.0", None), 3: ("Apache-2.0", "r/a"), 4: ("MIT", "r"), 5: ("GPL-3.0", None), 6: (None, None), 7: (None, None)}
+
+
+@pytest.mark.parametrize("notice, license", [
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY-NC 3.0", None),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"), ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL-3.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", "LGPL-2.1"), ("MIT License\n\nCopyright (c) 2020 A. Person", "MIT"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", "MIT"),
+    ("Apache License\nVersion 2.0, January 2004", "Apache-2.0"), ("ISC License", "ISC"), ("The licence of the driver was taken away", None),
+    ("# it under the terms of the GNU Affero General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or", "AGPL-3.0")])
+def test_notices_are_named_with_version_and_variant(spark, notice, license):
+    others = [(i, f"p/{i}", "the of and in is free software license version work under to any this") for i in range(1, 30)]
+    found = scan_licenses(spark.createDataFrame([(0, "a/f", f"text before\n{notice}\ntext after"), *others], "doc_id long, path string, text string"))
+    assert found.where("doc_id = 0").first().license == license
+
+
+def sound_texts(n, seed=1):
+    rng = random.Random(seed)
+    words = ["the", "river", "stone", "under", "morning", "light", "over", "garden", "winter", "walks", "slowly", "through"]
+    return [" ".join(rng.choices(words, k=120)) for _ in range(n)]
+
+
+def test_copies_and_small_languages_do_not_narrow_the_quality_band(spark):
+    texts = sound_texts(187)
+    rows = [(i, t, "en") for i, t in enumerate([texts[0]] * 260 + texts[1:])] + [(1000 + i, t, "xx") for i, t in enumerate(sound_texts(2, 2))]
+    rejected = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not kept").collect()
+    assert len(rejected) <= 4 and all(260 <= r.doc_id < 1000 for r in rejected)
+
+
+def test_labelled_noise_is_mostly_rejected_and_good_text_kept(spark, tables):
+    labels = spark.read.parquet(tables("sf0.1") + "/labels.parquet")
+    judged = judge_documents(spark.read.parquet(tables("sf0.1") + "/documents.parquet")).join(labels, "doc_id").where("not base_failed")
+    shares = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[0] < 0.3 and shares[1] > 0.985
+
+
+def test_text_measures_match_a_plain_count(spark, docs):
+    texts = bytes_of(docs)
+    for r in judge_documents(docs).collect():
+        text = texts[r.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7))
+        again = {k + j for k in range(len(words) - 7) if windows[tuple(words[k : k + 8])] > 1 for j in range(8)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
+        assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
+
+
+def test_shards_carry_size_and_checksum(docs):
+    texts = bytes_of(docs)
+    for r in assign_shards(docs).collect():
+        text = texts[r.doc_id].encode()
+        assert (r.size, r.text_crc32) == (len(text) + 1, zlib.crc32(text))

@@ -58,7 +58,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
-    return remove_repeats(_documents(spark, tables_dir)).drop("kept")
+    return remove_repeats(_documents(spark, tables_dir))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

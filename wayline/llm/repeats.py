@@ -100,7 +100,7 @@ def _places(starts: np.ndarray, part: Slice, marks: tuple[np.ndarray, np.ndarray
 def _shared(hashes: DataFrame, name: str) -> DataFrame:
     """row and ``name``: the places in each row's list of hashes that occur more than once in the whole table."""
     flat = hashes.select("row", F.posexplode("hashes").alias("at", "hash"))
-    often = flat.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    often = written(flat.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "shared")
     return flat.join(often, "hash").groupBy("row").agg(F.sort_array(F.collect_set("at")).alias(name))
 
 
@@ -130,8 +130,10 @@ def _refined(hashes: DataFrame) -> DataFrame:
     pairs = F.transform(F.expr("sequence(0, size(hashes) - 2, 2)"), lambda i: F.struct(F.get("hashes", i).alias("common"), F.get("hashes", i + 1).alias("all")))
     blocks = hashes.where("size(hashes) > 0").select("row", F.posexplode(pairs).alias("at", "h")).select("row", "at", "h.*")
     place = F.struct("row", "at")
-    same = blocks.groupBy("all").agg(F.count("*").alias("n"), F.min(place).alias("stands"))
+    # with these written first, Spark splits the rows of a hash that very many blocks share over several tasks
+    same = written(blocks.groupBy("all").agg(F.count("*").alias("n"), F.min(place).alias("stands")), "same-blocks")
     mixed = blocks.groupBy("common").agg((F.min("all") != F.max("all")).alias("mixed"), F.count("*").alias("together")).where("together > 1")
+    mixed = written(mixed, "mixed-blocks")
     found = blocks.join(mixed, "common").join(same, "all")
     entry = 4 * F.col("at") + F.when(F.col("n") > 1, 2).otherwise(0) + F.when(F.col("mixed") & (place == F.col("stands")), 1).otherwise(0)
     return found.select("row", entry.alias("entry")).where("entry % 4 > 0").groupBy("row").agg(F.sort_array(F.collect_set("entry")).alias("blocks"))
@@ -156,10 +158,11 @@ def _window_hashes(part: Slice, marks: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes left, null if nothing was removed).
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes left) and text (what is left of it).
 
     A byte goes if it lies in a 400-byte string that also starts anywhere else, in the same text or another. Strings are
-    judged on the texts as given, so no copy stays. Null texts count as empty; texts under 400 bytes keep everything.
+    judged on the texts as given, so no copy stays. A character that is cut in two is left out of the new text, but its
+    remaining bytes count in the digest. Null texts count as empty; texts under 400 bytes keep everything.
     Rows with equal ids are told apart by their texts; equal rows are repeats of each other. Further columns are left out.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -184,12 +187,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out = []
                 for a, b in zip(part.bounds[:-1], part.bounds[1:]):
                     left = part.data[a:b][~gone[a:b]].tobytes()
-                    out.append((b - a - len(left), int(gone[a:b][:1].sum() + (gone[a:b][1:] & ~gone[a:b][:-1]).sum()), hashlib.sha256(left).hexdigest(), left))
-                columns = [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(part.first, len(part)), *columns], ["row", "n_removed", "n_spans", "sha256", "kept"])
-
-    removed = texts.mapInArrow(cut, f"{ROW}, n_removed long, n_spans long, sha256 string, kept binary").where("n_removed > 0").dropDuplicates(["row"])
-    whole = rows.select("row", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
-    return whole.join(removed, "row", "left").select(
-        "row.doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("sha256", "whole").alias("kept_sha256"), "kept")
+                    spans = int(gone[a:b][:1].sum() + (gone[a:b][1:] & ~gone[a:b][:-1]).sum())
+                    out.append((b - a, b - a - len(left), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+                columns = [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(part.first, len(part)), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+
+    removed = texts.mapInArrow(cut, f"{ROW}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string").where("n_removed > 0")
+    removed = written(removed, "texts-cut")
+    none = F.lit(0).cast("long")
+    whole = rows.join(removed.select("row").distinct(), "row", "left_anti").select(
+        "row", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), "text")
+    return whole.unionByName(removed).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")

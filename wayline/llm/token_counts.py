@@ -136,12 +136,17 @@ class Counter:
                 known[w] = self._word(w)
             return sum(map(known.__getitem__, words))
 
+    def _joined(self, word: bytes) -> int:
+        """Tokens of a word put together from neighbouring chunks."""
+        return self._words([word if b"<|" in word else word.lower()])
+
     def chunk_map(self, chunk: bytes) -> ChunkMap:
         words = (chunk if b"<|" in chunk else chunk.lower()).split()
         if len(words) == 1 and len(words[0]) == len(chunk):
             return chunk, 0, None
-        head = b"" if not chunk or chunk[:1].isspace() else words.pop(0)
-        tail = b"" if not words or chunk[-1:].isspace() else words.pop()
+        # head and tail keep their case, as a special token may lie over the cut
+        head = b"" if not chunk or chunk[:1].isspace() else chunk[: len(words.pop(0))]
+        tail = b"" if not words or chunk[-1:].isspace() else chunk[len(chunk) - len(words.pop()) :]
         return head, self._words(words), tail
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
@@ -150,14 +155,14 @@ class Counter:
             return a[0] + b[0], b[1], b[2]
         if b[2] is None:
             return a[0], a[1], a[2] + b[0]
-        return a[0], a[1] + self._words([a[2] + b[0]]) + b[1], b[2]
+        return a[0], a[1] + self._joined(a[2] + b[0]) + b[1], b[2]
 
     def count(self, text: bytes) -> int:
         maps = [self.chunk_map(text[i : i + CHUNK_BYTES]) for i in range(0, len(text) or 1, CHUNK_BYTES)]
         while len(maps) > 1:
             maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
         head, inner, tail = maps[0]
-        return inner + self._words([head, tail or b""])
+        return inner + self._joined(head) + self._joined(tail or b"")
 
 
 @lru_cache(maxsize=2)
