@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.llm.blocks import BLOCK_BYTES, entries, numbered, with_found
+from wayline.llm.blocks import entries, numbered, with_found
 from wayline.llm.scratch import written
 from wayline.llm.textscan import Slice, lists, mix, slices
 
@@ -49,11 +50,11 @@ def _block_of_words(part: Slice, langs: list[str]) -> tuple[np.ndarray, list[str
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column("lang").to_pylist()
-        for part in slices(batch.column("text"), BLOCK_BYTES):
+        for part in slices(batch.column("text")):
             places, lang, words, n = _block_of_words(part.lowered(), langs[part.first : part.first + len(part)])
             whole = np.array([len(n)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([places.tobytes()], pa.binary()), pa.array([lang], pa.list_(pa.string())),
+                [pa.array([zstandard.compress(places)], pa.binary()), pa.array([lang], pa.list_(pa.string())),
                  pa.array([[w.decode() for w in words]], pa.list_(pa.string())), lists(n, whole, pa.int64())], ["places", "lang", "word", "n"])
 
 
@@ -82,7 +83,7 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From the ids of a block's phrases to its phrases of one word more."""
     for batch in batches:
         for row in range(batch.num_rows):
-            places = np.frombuffer(batch.column("places")[row].as_py(), dtype=np.int32)
+            places = np.frombuffer(zstandard.decompress(batch.column("places")[row].as_py()), dtype=np.int32)
             at, ids = (batch.column(c)[row].values.to_numpy() for c in ("at", "id"))
             known = np.full(max(int(places.max()), int(at.max())) + 2, -1, dtype=np.int64)  # the last entry is for place -1
             known[at] = ids
@@ -94,7 +95,7 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = out[pair | np.append(True, pair[:-1])]  # one -1 is enough between phrases
             if len(keys):
                 whole = np.array([len(keys)])
-                yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary()), lists(keys, whole, pa.int64()), lists(n, whole, pa.int64())], ["places", "key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([zstandard.compress(out)], pa.binary()), lists(keys, whole, pa.int64()), lists(n, whole, pa.int64())], ["places", "key", "n"])
 
 
 def mine_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, absorbed_percent: int = 100) -> DataFrame:
