@@ -7,7 +7,6 @@ import io
 from collections import Counter
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -8,11 +8,6 @@ from wayline.sources.tables import read_table
 MESSAGES = "sensor_messages"
 
 
-def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive with messages landed twice reduced to one copy per broker position."""
-    return ops.dedupe_messages(read_table(spark, tables_dir, MESSAGES))
-
-
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages breaking a validation rule, with the rules they break."""
     return ops.quarantine_messages(read_table(spark, tables_dir, MESSAGES))
@@ -28,11 +23,6 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.message_rate_per_minute(read_table(spark, tables_dir, MESSAGES))
 
 
-def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest broker time in the archive."""
-    return ops.high_water_mark(read_table(spark, tables_dir, MESSAGES))
-
-
 def profile_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary statistics of the readings and pose views."""
     return ops.profile_views(read_table(spark, tables_dir, MESSAGES))
