@@ -159,3 +159,25 @@ def test_looking_back_by_months_takes_the_last_day_of_a_shorter_month(spark):
                                   for u in ("minutes", "hours", "days", "months")]).first()
     now = 1743379200 + 3661
     assert row.asDict() == {"minutes": now - 60, "hours": now - 3600, "days": now - 86400, "months": now - 31 * 86400}
+
+
+def test_a_clock_that_stands_still_is_spread_over_many_chunks(many_chunks):
+    """All poses of one robot carry the same second; others are sparse. Made-up points, with repeats and a missing number."""
+    rnd = random.Random(3)
+    rows = [("stuck", 7200, rnd.randint(0, 3), rnd.choice([None, *range(900)]), float(rnd.randint(0, 9)), 0.0, 0.0) for _ in range(3000)]
+    rows += [("sparse", 3600 * i, 0, i, float(i), 0.0, 0.0) for i in range(5)] + [("stuck", -5, 0, 1, 2.0, 0.0, 0.0)]
+    rows += rows[:50]
+    order = ["secs", "nanoSecs", "seq", "positionX"]
+    points = many_chunks.createDataFrame(rows, "senderName string, secs long, nanoSecs long, seq long, positionX double, positionY double, positionZ double")
+    parts = ordered.split_crowded(ordered.chunked(points, order), ["senderName"], order, 50)
+    sizes = {(r.senderName, r[ordered.CHUNK]): r["count"] for r in parts.groupBy("senderName", ordered.CHUNK).count().collect()}
+    assert max(sizes.values()) < 600 and len([k for k in sizes if k[0] == "stuck"]) > 20
+    assert len([k for k in sizes if k[0] == "sparse"]) == 5
+
+    whole = ordered.step_lengths(points, ["senderName"], order, with_ends=True).collect()
+    split = ordered.step_lengths(points, ["senderName"], order, with_ends=True, split_every=50).collect()
+    assert sorted(split) == sorted(whole)
+    steps = ordered.positions(points, ["senderName"], order, split_every=50).where("senderName = 'stuck'").orderBy("step").collect()
+    assert [r.step for r in steps] == list(range(1, 3052))
+    key = lambda r: tuple((v is not None, v or 0) for v in (r.secs, r.nanoSecs, r.seq, r.positionX))
+    assert [key(r) for r in steps] == sorted(key(r) for r in steps)

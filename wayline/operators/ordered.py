@@ -5,7 +5,8 @@ chunk is computed from the row itself: the span of the leading order column that
 or broker time, unless ``width`` says otherwise). Rows are shuffled once, by group and chunk, so a busy robot is
 spread over as many tasks as it has hours. Each chunk is handled with ordinary windows, and the few rows of
 per-chunk summaries are stitched together in order. The results are exact: they equal one window over the whole
-group. Rows of one group with the same leading value, as from a clock that stands still, share a chunk.
+group. Rows of one group with the same leading value, as from a clock that stands still, share a chunk, unless
+``split_every`` is given: then crowded chunks are cut further, by all order columns.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ CHUNK = "_chunk"
 HOUR = 3600
 # Chunk of rows whose leading order column is NULL; they sort first.
 BEFORE_ALL = -(2**63)
+# A chunk is crowded if it has at least this many places to cut it, and is cut into fewer parts than PARTS.
+LEAST_CUTS = 4
+PARTS = 512
 
 
 def chunked(df: DataFrame, order: Sequence[str], width: int = HOUR) -> DataFrame:
@@ -30,6 +34,25 @@ def chunked(df: DataFrame, order: Sequence[str], width: int = HOUR) -> DataFrame
     return df.withColumn(CHUNK, F.coalesce(F.floor(lead / F.lit(width)), F.lit(BEFORE_ALL)))
 
 
+def split_crowded(rows: DataFrame, by: Sequence[str], order: Sequence[str], every: int) -> DataFrame:
+    """Cut the crowded chunks of ``rows`` (from ``chunked``) about every ``every`` rows, so that no chunk needs one large task.
+
+    A chunk is cut at the places in ``order`` whose hash is a multiple of ``every``; rows equal in ``order`` stay
+    together. Chunks keep their order, and any choice of cuts gives the same results. This reads ``rows`` twice, so it
+    pays for stored rows. The table of cuts has a row per crowded chunk only, and is joined as its size allows.
+    """
+    place = F.struct(*order)
+    cuts = (rows.where(F.pmod(F.xxhash64(*order), F.lit(every)) == 0).groupBy(*by, CHUNK)
+            .agg(F.array_sort(F.collect_set(place)).alias("_cuts")).where(F.size("_cuts") >= LEAST_CUTS))
+    step = F.ceil(F.size("_cuts") / F.lit(PARTS - 1))
+    cuts = cuts.withColumn("_step", step).withColumn("_cuts", F.filter("_cuts", lambda c, i: i % F.col("_step") == 0)).drop("_step")
+    part = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= place)), F.lit(0))
+    # chunks beyond the bound share the first or last number, which keeps the order and avoids an overflow
+    bound = F.lit(2**63 // PARTS - 1)
+    numbered = F.greatest(F.least(F.col(CHUNK), bound), -bound) * PARTS + F.when(F.col("_cuts").isNull(), 0).otherwise(part)
+    return rows.join(cuts, [*by, CHUNK], "left").withColumn(CHUNK, numbered).drop("_cuts")
+
+
 def _chunk_window(by: Sequence[str], order: Sequence[str]) -> Window:
     return Window.partitionBy(*by, CHUNK).orderBy(*order)
 
@@ -40,12 +63,13 @@ def _chunks_in_order(by: Sequence[str]) -> Window:
 
 def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column | None = None,
                  xyz: Sequence[str] = ("positionX", "positionY", "positionZ"), latest: str | None = None,
-                 with_ends: bool = False, width: int = HOUR) -> DataFrame:
+                 with_ends: bool = False, width: int = HOUR, split_every: int | None = None) -> DataFrame:
     """Sum of distances between consecutive points of each group in ``order``, optionally per bucket.
 
     Each step counts in the bucket of its later point. Returns ``by`` + (``bucket``) + ``distance``; every group
     (and bucket) holding a point appears, with 0.0 when no step ends there. ``latest`` names a column whose maximum
     is returned as well (as ``latest``). ``with_ends`` adds the ``first`` and ``last`` points (structs of x, y, z).
+    ``split_every`` cuts crowded chunks to about that many points (see ``split_crowded``).
 
     The points are shuffled once, by group and chunk. There they shrink to one row per chunk (and bucket), with the
     chunk's end points; only those rows are shuffled by group, to add the steps from chunk to chunk.
@@ -54,6 +78,8 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
     rows = chunked(points.select(*by, *order, *{c: None for c in xyz if c not in order},
                                  (F.lit(0) if bucket is None else bucket).alias("_bucket"),
                                  (F.col(latest) if latest else F.lit(None)).alias("_latest")), order, width)
+    if split_every:
+        rows = split_crowded(rows, by, order, split_every)
     w = _chunk_window(by, order)
     point = F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(z).alias("z"))
     marked = rows.select(
@@ -79,9 +105,14 @@ def step_lengths(points: DataFrame, by: Sequence[str], order: Sequence[str], buc
 
 
 def positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "step",
-              width: int = HOUR) -> DataFrame:
-    """Number each group's rows 1, 2, 3, ... in ``order``; rows equal in ``order`` get distinct numbers."""
+              width: int = HOUR, split_every: int | None = None) -> DataFrame:
+    """Number each group's rows 1, 2, 3, ... in ``order``; rows equal in ``order`` get distinct numbers.
+
+    ``split_every`` cuts crowded chunks to about that many rows (see ``split_crowded``).
+    """
     parts = chunked(rows, order, width)
+    if split_every:
+        parts = split_crowded(parts, by, order, split_every)
     local = parts.withColumn("_pos", F.row_number().over(_chunk_window(by, order)))
     counts = parts.groupBy(*by, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     w = _chunks_in_order(by).rowsBetween(Window.unboundedPreceding, -1)

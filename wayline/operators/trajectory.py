@@ -23,13 +23,14 @@ def _poses(messages: DataFrame) -> DataFrame:
     return kept_poses(messages, ["timestampKafkaIn", "senderName", "location"])
 
 
-def path_distance_of(poses: DataFrame, order: list[str], by: str = "senderName") -> DataFrame:
+def path_distance_of(poses: DataFrame, order: list[str], by: str = "senderName", split_every: int | None = None) -> DataFrame:
     """Per robot: length of its kept poses' path in ``order`` and its latest broker time.
 
     One pose gives 0.0. Repeated poses add zero-length steps. The latest time is a plain aggregate; the
-    length is stitched from range chunks, so no robot's poses need to fit in one task.
+    length is stitched from range chunks, so no robot's poses need to fit in one task. For a stored pose table,
+    ``split_every`` also spreads the poses of a robot whose clock stands still over tasks of about that many.
     """
-    lengths = step_lengths(poses, [by], order, latest="timestampKafkaIn")
+    lengths = step_lengths(poses, [by], order, latest="timestampKafkaIn", split_every=split_every)
     return lengths.select(by, F.col("latest").alias("timestamp"), "distance")
 
 

@@ -33,6 +33,8 @@ from wayline.streaming import trajectory as sd
 from wayline.streaming.changelog import BATCH, batches, read_changelog, run_to_end, write_batch
 
 VIEWS = ("lastSeen", "wifiData", "wifiStats", "odomClean", "odomDist")
+# About how many poses of one robot a task takes when its clock stands still.
+POSES_PER_TASK = 1 << 17
 
 
 def start_speed_layer(messages: DataFrame, layout: Layout, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -113,7 +115,7 @@ def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt
     """Compact, then rebuild every batch view from the whole archive. Returns the view paths.
 
     Each view is one job over the archive, pruned to the columns it needs. Distances come from the pose view just
-    written, so pose text is parsed once.
+    written, so pose text is parsed once, and a robot whose clock stands still is spread over many tasks.
     All views of one run share a run id, and readers (``read_view``) see the newest run of each view.
     """
     run_to_end(archive.compact_archive(spark, landing, layout.archive, layout.checkpoint("compact")))
@@ -125,7 +127,7 @@ def run_batch_layer(spark: SparkSession, landing: DataFrame, layout: Layout, fmt
     archive.write_view(sig_ops.wifi_stats(messages), paths["wifiStats"], fmt, run)
     archive.write_view(pose_table(messages), paths["odomClean"], fmt, run)
     poses = archive.read_view(spark, paths["odomClean"], fmt, pose_table(messages).schema).where(valid_point())
-    archive.write_view(traj_ops.path_distance_of(poses, traj_ops.DEVICE_ORDER), paths["odomDist"], fmt, run)
+    archive.write_view(traj_ops.path_distance_of(poses, traj_ops.DEVICE_ORDER, split_every=POSES_PER_TASK), paths["odomDist"], fmt, run)
     return paths
 
 
