@@ -98,22 +98,43 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
 
 
 def _step(giver: list[int], taker: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]] | None:
-    """The move or exchange that fills most of ``room``: items given and items returned."""
-    out = sorted((lengths[i], i) for i in taker)
-    sizes = [x for x, _ in out]
-    offers = [[i] for i in giver] + [[a, b] for k, a in enumerate(giver[:32]) for b in giver[k + 1 : 32]]
+    """The move or exchange that fills most of ``room``: items given and items returned.
+
+    All offers count: one item for nothing, and one or two for one of the taker's. Of the taker's items of equal length one
+    is tried, so a sequence of 4096 tokens has at most 90 to try.
+    """
+    mine = sorted(giver, key=lengths.__getitem__)
+    sizes, back = [lengths[i] for i in mine], {lengths[i]: i for i in taker}
     best, gain = None, 0
-    for given in offers:
-        size = sum(lengths[i] for i in given)
-        if gain < size <= room and len(given) == 1:
-            best, gain = (given, []), size
-        # the shortest item that is long enough to make room
-        k = bisect_right(sizes, size - room - 1)
-        if k < len(sizes) and gain < size - sizes[k] <= room:
-            best, gain = (given, [out[k][1]]), size - sizes[k]
+    for returned in (0, *sorted(back)):
+        most = returned + room
+        k = bisect_right(sizes, most)
+        offers = [[k - 1]] if k else []
+        if returned and (pair := _best_pair(sizes[:k], most)):
+            offers.append(pair)
+        for offer in offers:
+            more = sum(sizes[j] for j in offer) - returned
+            if more > gain:
+                best, gain = ([mine[j] for j in offer], [back[returned]] if returned else []), more
+        if gain == room:
+            break
     return best
 
 
+def _best_pair(sizes: list[int], most: int) -> list[int] | None:
+    """Positions of the two of these sorted sizes with the largest sum up to ``most``."""
+    low, high, best, pair = 0, len(sizes) - 1, 0, None
+    while low < high:
+        total = sizes[low] + sizes[high]
+        if total > most:
+            high -= 1
+        else:
+            if total > best:
+                best, pair = total, [low, high]
+            low += 1
+    return pair
+
+
 def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFrame:
     """Add sequence_id and offset to a table of pieces with a ``length`` of 1 to ``capacity``.
 
