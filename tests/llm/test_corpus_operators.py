@@ -14,8 +14,8 @@ from wayline.llm.decontamination import mark_benchmark_words
 from wayline.llm.encoding import Encoder
 from wayline.llm.licenses import scan_licenses
 from wayline.llm.line_dedup import remove_repeated_lines
-from wayline.llm.near_duplicates import near_duplicate_classes
-from wayline.llm.packing import best_fit, empty_bins, pack_documents
+from wayline.llm.near_duplicates import family_groups, near_duplicate_classes
+from wayline.llm.packing import _step, best_fit, empty_bins, pack_documents
 from wayline.llm.quality import judge_documents
 from wayline.llm.repeats import remove_repeats
 from wayline.llm.sharding import assign_shards
@@ -116,6 +116,17 @@ def test_exchanges_empty_a_bin_that_best_fit_leaves():
     assert len(best_fit(lengths, 10)) >= 3
 
 
+def test_the_best_exchange_is_found_among_all_items():
+    rng = random.Random(2)
+    for _ in range(200):
+        lengths = [rng.randint(1, 60) for _ in range(50)]
+        giver, taker, room = list(range(40)), list(range(40, 50)), rng.randint(1, 12)
+        offers = [[i] for i in giver] + [[i, j] for i in giver for j in giver if i < j]
+        gains = [sum(lengths[i] for i in o) - back for o in offers for back in [lengths[t] for t in taker] + [0] * (len(o) == 1)]
+        given, returned = _step(giver, taker, lengths, room) or ([], [])
+        assert sum(lengths[i] for i in given) - sum(lengths[i] for i in returned) == max([g for g in gains if g <= room] + [0])
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     shards = defaultdict(list)
     for r in assign_shards(docs, shards=5).collect():
@@ -144,6 +155,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_classes(docs).collect()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_a_large_family_is_compared_in_parts_that_cover_every_link(spark):
+    rng = random.Random(4)
+    sizes = {i: rng.choice([4, 5, 8, 10, 100, 125, rng.randint(1, 3000)]) for i in range(300)}
+    rows = [(0 if i < 280 else 1, i, n) for i, n in sizes.items()]
+    groups = defaultdict(set)
+    for r in family_groups(spark.createDataFrame(rows, "root long, first long, size long"), 80, block=20_000).collect():
+        groups[r.group].add(r.first)
+    together = {(a, b) for members in groups.values() for a in members for b in members}
+    assert all((a, b) in together for a in range(280) for b in range(280) if 100 * min(sizes[a], sizes[b]) >= 80 * max(sizes[a], sizes[b]))
+    assert set(range(280, 300)) in groups.values()  # a small family stays whole
+    assert max(sum(sizes[i] for i in g) for g in groups.values()) < 60_000
+
+
 def test_repeats_match_all_windows(docs):
     texts = {i: t.encode() for i, t in bytes_of(docs).items()}
     seen = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))

@@ -17,11 +17,12 @@ Only links that join two parts of a family are returned, so n copies give n - 1
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.components import connected_components
@@ -219,6 +220,33 @@ def group_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return [(order[i], order[j]) for i, j in links]
 
 
+def family_groups(members: DataFrame, percent: int, block: int = FAMILY_BLOCK) -> DataFrame:
+    """Which sets are compared with each other: first and group (root, low, high), from root, first and size.
+
+    A family of up to ``block`` shingles is one group. A larger one is cut into bands of set size so wide that sets link
+    within a band or with the next one only, and crowded bands into parts of about ``block`` shingles by hash. Each two parts
+    that can hold a link are a group. Only sums by family and band are shuffled to plan this.
+    """
+    width = math.log(100 / percent * 1.001)  # a little wider than needed, so that rounding cannot part two sets
+    members = members.withColumn("band", F.floor(F.log("size") / F.lit(width)))
+    bands = members.groupBy("root", "band").agg(F.sum("size").alias("load"))
+    parts = F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("load") / F.lit(block)))))  # few bands span all sizes
+    large = bands.groupBy("root").agg(F.sum("load").alias("load"), parts.alias("parts")).where(F.col("load") > block).drop("load")
+
+    def parts_of(band: Column) -> Column:
+        """Names of a band's parts; none if the family has no set in it."""
+        n = F.coalesce(F.try_element_at("parts", band), F.lit(0))
+        return F.when(n > 0, F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: band * F.lit(1 << 32) + i)).otherwise(F.array().cast("array<bigint>"))
+
+    band = F.col("band")
+    own = F.coalesce(band * F.lit(1 << 32) + F.pmod(F.xxhash64("first"), F.try_element_at("parts", band)), F.lit(-1))
+    placed = members.join(large, "root", "left").withColumn("own", own)
+    others = F.array_remove(F.concat(parts_of(band - 1), parts_of(band), parts_of(band + 1)), F.col("own"))
+    other = F.explode(F.when(F.col("parts").isNull() | (F.size(others) == 0), F.array("own")).otherwise(others))
+    return placed.select("root", "first", "own", other.alias("other")).select(
+        "first", F.struct("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("group"))
+
+
 def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links lead to) of every document.
 
@@ -248,13 +276,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*links) if links else ((), ()))], ["a", "b"])
 
     families = connected_components(gathered.select("members").mapInArrow(similar, "a long, b long").distinct())
-    # A family with very many shingles is compared two blocks at a time, in order of size.
-    family = Window.partitionBy("root")
-    blocks = families.join(classes, families["node"] == classes["first"]).select(
-        "root", "first", ((F.sum("size").over(family.orderBy("size", "first").rowsBetween(Window.unboundedPreceding, 0)) - 1) / FAMILY_BLOCK).cast("int").alias("own"))
-    blocks = blocks.withColumn("last", F.max("own").over(family))
-    other = F.explode(F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), "last"), F.col("own"))))
-    groups = blocks.select("root", "first", "own", other.alias("other")).select("first", F.struct("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("group"))
+    groups = family_groups(families.join(classes, families["node"] == classes["first"]).select("root", "first", "size"), percent)
     needed = groups.groupBy(F.col("first").alias("member")).agg(F.collect_list("group").alias("groups"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +286,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*rows, pa.array([s.tobytes() for s in _sets(part)], pa.binary())], ["member", "groups", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed.hint("shuffle_hash"), F.col("doc_id") == F.col("member"))
-    kind = "member long, groups array<struct<root:bigint,low:int,high:int>>, shingles binary"
+    kind = "member long, groups array<struct<root:bigint,low:bigint,high:bigint>>, shingles binary"
     sets = texts.select("member", "groups", "text").mapInArrow(full_sets, kind).select("member", F.explode("groups").alias("group"), "shingles")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
