@@ -34,6 +34,7 @@ BUCKET_BITS = 14
 #: Sets of a shingle's list, and shingles of a family, that are compared with each other at once.
 BLOCK = 512
 FAMILY_BLOCK = 1 << 20
+SALTS = 64
 LEAST_BITS = 256
 
 
@@ -240,7 +241,10 @@ def family_groups(members: DataFrame, percent: int, block: int = FAMILY_BLOCK) -
 
     band = F.col("band")
     own = F.coalesce(band * F.lit(1 << 32) + F.pmod(F.xxhash64("first"), F.try_element_at("parts", band)), F.lit(-1))
-    placed = members.join(large, "root", "left").withColumn("own", own)
+    # a family's plan goes to SALTS places, so that its sets need not meet in one task
+    plans = large.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("first", F.lit("salt")), F.lit(SALTS).cast("long")))
+    placed = salted.join(plans, ["root", "salt"], "left").withColumn("own", own)
     others = F.array_remove(F.concat(parts_of(band - 1), parts_of(band), parts_of(band + 1)), F.col("own"))
     other = F.explode(F.when(F.col("parts").isNull() | (F.size(others) == 0), F.array("own")).otherwise(others))
     return placed.select("root", "first", "own", other.alias("other")).select(
