@@ -103,3 +103,24 @@ def scaling_report(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("jobs"), F.avg(millis).alias("avgMillis"), F.max(millis).alias("maxMillis"))
     fewest = F.first("avgMillis").over(Window.partitionBy("workload").orderBy("executors"))
     return report.withColumn("speedUp", F.try_divide(fewest, F.col("avgMillis")))
+
+
+def processing_time_trend(lines: DataFrame) -> DataFrame:
+    """Per log and workload: finished jobs, and by how many milliseconds a minute their processing time grows.
+
+    The growth is the slope of the least-squares line of processing time over submission time; NULL if all jobs were submitted
+    at once. The sums are exact decimals, moved to the first submission before they become doubles, so a log's slope does
+    not depend on when it ran.
+    """
+    finished = jobs(lines).where(F.col("submittedMs").isNotNull() & F.col("completedMs").isNotNull())
+    x, y = F.col("submittedMs").cast("decimal(18,0)"), (F.col("completedMs") - F.col("submittedMs")).cast("decimal(18,0)")
+    sums = finished.groupBy("log_name", "workload").agg(
+        F.count("*").alias("jobs"), F.min(x).alias("start"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"))
+    n, start, whole = F.col("jobs"), F.col("start"), lambda c: c.cast("decimal(38,0)")
+    later = whole(F.col("x") - n * start)
+    squares = whole(F.col("xx") - whole(start * whole(F.col("x") + later)))
+    products = whole(F.col("xy") - whole(start * F.col("y")))
+    double = lambda c: c.cast("double")
+    spread = double(n) * double(squares) - double(later) * double(later)
+    growth = (double(n) * double(products) - double(later) * double(F.col("y"))) / F.nullif(spread, F.lit(0.0))
+    return sums.select("log_name", "workload", "jobs", (growth * 60_000).alias("growth"))

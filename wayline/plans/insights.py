@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators import fingerprints, insights, pose_schema
+from wayline.operators import fingerprints, insights, pose_schema, pose_times, trips
 from wayline.sources.tables import read_table
 
 MESSAGES = "sensor_messages"
@@ -49,3 +49,18 @@ def scan_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pose_schema_report(spark: SparkSession, tables_dir: str, sample: str = pose_schema.SAMPLE_POSE) -> DataFrame:
     """How many archived poses fill, lack or mistype each field of a sample pose."""
     return pose_schema.pose_schema_report(read_table(spark, tables_dir, MESSAGES), sample)
+
+
+def robot_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each robot's trips between silences of half an hour."""
+    return trips.robot_trips(read_table(spark, tables_dir, MESSAGES))
+
+
+def robot_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of robots that came within five metres of each other."""
+    return trips.robot_encounters(read_table(spark, tables_dir, MESSAGES))
+
+
+def repair_pose_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pose times in epoch seconds, also of robots that count from their start-up."""
+    return pose_times.repair_pose_times(read_table(spark, tables_dir, MESSAGES))

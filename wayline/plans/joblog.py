@@ -26,3 +26,8 @@ def job_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scaling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processing time of each workload by number of executors, with the speed-up gained."""
     return joblog.scaling_report(read_table(spark, tables_dir, EVENTS))
+
+
+def processing_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each workload's jobs get slower while their application runs."""
+    return joblog.processing_time_trend(read_table(spark, tables_dir, EVENTS))

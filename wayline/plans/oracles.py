@@ -2,7 +2,7 @@
 
 Each ``sql/<name>.sql`` file computes the result of the job of the same name over tables registered under
 their own names. Files that build on parsed poses, view rows or job events start from a shared prelude
-(``_poses.sql``, ``_views.sql``, ``_jobs.sql``), which is prepended here.
+(``_poses.sql``, ``_message_poses.sql``, ``_views.sql``, ``_jobs.sql``), which is prepended here.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ CONTINUES = {
                "latest_wifi_stats", "latest_distance", "wifi_by_location", "wifi_max", "wifi_min", "wifi_latest_avg",
                "distance_history", "path_over_time", "wifi_history", "wifi_history_recent", "sender_dashboard",
                "serve_wifi_readings", "path_last_steps", "audit_layers"],
-    "_jobs": ["job_log_ingest", "job_durations", "job_duration_summary", "scaling_report"],
+    "_jobs": ["job_log_ingest", "job_durations", "job_duration_summary", "scaling_report", "processing_time_trend"],
+    "_message_poses": ["robot_trips", "robot_encounters", "repair_pose_times"],
 }
 
 
