@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators import fingerprints, insights, pose_schema, pose_times, trips
+from wayline.operators import fingerprints, insights, pose_schema, pose_times, simplify, trips
 from wayline.sources.tables import read_table
 
 MESSAGES = "sensor_messages"
@@ -64,3 +64,8 @@ def robot_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_pose_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pose times in epoch seconds, also of robots that count from their start-up."""
     return pose_times.repair_pose_times(read_table(spark, tables_dir, MESSAGES))
+
+
+def simplify_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each robot's daily path, thinned to what a drawing exact to one metre needs."""
+    return simplify.simplify_paths(read_table(spark, tables_dir, MESSAGES))
