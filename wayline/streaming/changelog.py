@@ -13,9 +13,11 @@ from wayline.sources.tables import folder_names, path_kind
 BATCH = "batchId"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one trigger's rows to ``folder/batch=<id>``, replacing what a failed attempt may have left."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write one trigger's rows to ``folder/batch=<id>``, replacing what a failed attempt may have left; return them as written."""
+    path = f"{folder}/{BATCH}={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_changelog(spark: SparkSession, folder: str, schema: str) -> DataFrame:

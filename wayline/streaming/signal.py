@@ -47,11 +47,9 @@ def start_stats(stream: DataFrame, changelog: str, checkpoint: str, topic: Topic
                 trigger: dict | None = None) -> StreamingQuery:
     """Keep statistics current: each trigger's changed keys go to the changelog table and, as JSON, to a topic."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, changelog, batch_id)
+        kept = write_batch(df, changelog, batch_id)
         if topic is not None:
-            write_messages(stats_messages(df), topic, batch_id)
-        df.unpersist()
+            write_messages(stats_messages(kept), topic, batch_id)
 
     writer = (stats_changelog(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(batches(handle)))
@@ -68,11 +66,9 @@ def start_feed(rows: DataFrame, folder: str, checkpoint: str, topic: Topic | Non
                trigger: dict | None = None) -> StreamingQuery:
     """A stateless feed: every row is kept in ``folder`` (per trigger) and published as one JSON object."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, folder, batch_id)
+        kept = write_batch(df, folder, batch_id)
         if topic is not None:
-            publish_batch(df, topic, batch_id)
-        df.unpersist()
+            publish_batch(kept, topic, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

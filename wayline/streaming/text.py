@@ -23,11 +23,9 @@ def start_word_count(records: DataFrame, folder: str, checkpoint: str, topic: To
                      delay: str = "30 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Append mode: every closed group is written once to ``folder`` and published as one JSON object."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, folder, batch_id)
+        kept = write_batch(df, folder, batch_id)
         if topic is not None:
-            publish_batch(df, topic, batch_id)
-        df.unpersist()
+            publish_batch(kept, topic, batch_id)
 
     writer = (word_counts(records, delay).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(batches(handle)))
