@@ -39,3 +39,13 @@ def test_a_feed_is_published_from_the_rows_written(spark, landing, tmp_path, not
     rows = signal.readings_feed(spark.readStream.schema(SENSOR_MESSAGE).parquet(landing))
     run_to_end(signal.start_feed(rows, lay.store("s"), lay.checkpoint("s"), lay.topic("s")))
     assert spark.read.parquet(lay.store("s")).count() == read_published(spark, lay.topic("s")).count() == 200
+
+
+def test_avro_messages_are_landed_without_holding_them(spark, landing, tmp_path, nothing_held):
+    lay = Layout(str(tmp_path))
+    records = encode_messages_avro(spark.read.parquet(landing)).withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id())
+    cut = F.when(F.col("offset") < 3, F.expr("substring(value, 1, 5)")).otherwise(F.col("value"))
+    write_records(records.withColumn("value", cut), lay.topic("sensor"))
+    run_to_end(start_avro_ingest(read_topic(spark, lay.topic("sensor")), lay))
+    assert spark.read.parquet(lay.archive).count() == 197
+    assert spark.read.parquet(lay.view("quarantine")).count() == 3

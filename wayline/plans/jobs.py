@@ -72,16 +72,14 @@ def start_speed_layer_from_topic(records: DataFrame, layout: Layout, trigger: di
 def start_avro_ingest(records: DataFrame, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
     """Land the messages of a topic with Avro payloads; records that do not decode go to a quarantine table.
 
-    Each trigger decodes its records once and writes both tables into folders of its own, which a retried trigger replaces.
+    Each trigger writes both tables into folders of its own, which a retried trigger replaces. It decodes its records for each
+    of them: decoded messages are many times as large as the topic's files, too large to hold in between.
     """
     def handle(df: DataFrame, batch_id: int) -> None:
-        decoded = with_datum(df.select("partition", "offset", "timestamp", "value"), "value", MESSAGE_JSON, "message").persist()
-        try:
-            landed = decoded.where(F.col("message").isNotNull())
-            write_batch(flatten_messages(landed, keep={"partition": "kafkaPartition", "offset": "kafkaOffset"}), layout.archive, batch_id)
-            write_batch(decoded.where(F.col("message").isNull()).drop("message"), layout.view("quarantine"), batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = with_datum(df.select("partition", "offset", "timestamp", "value"), "value", MESSAGE_JSON, "message")
+        landed = decoded.where(F.col("message").isNotNull())
+        write_batch(flatten_messages(landed, keep={"partition": "kafkaPartition", "offset": "kafkaOffset"}), layout.archive, batch_id)
+        write_batch(decoded.where(F.col("message").isNull()).drop("message"), layout.view("quarantine"), batch_id)
 
     return (records.writeStream.option("checkpointLocation", layout.checkpoint("avro")).foreachBatch(batches(handle))
             .trigger(**(trigger or {"availableNow": True})).start())
