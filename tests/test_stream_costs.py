@@ -49,3 +49,11 @@ def test_avro_messages_are_landed_without_holding_them(spark, landing, tmp_path,
     run_to_end(start_avro_ingest(read_topic(spark, lay.topic("sensor")), lay))
     assert spark.read.parquet(lay.archive).count() == 197
     assert spark.read.parquet(lay.view("quarantine")).count() == 3
+
+
+def test_published_text_is_compressed(spark, tmp_path):
+    topic = Layout(str(tmp_path)).topic("t")
+    rows = spark.range(0, 5000, 1, 1).select("id", F.lit("the same text in every message").alias("text"))
+    publish_batch(rows, topic, 0)
+    assert sorted(json.loads(r.value)["id"] for r in read_published(spark, topic).collect()) == list(range(5000))
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{topic.folder}/batch=0/part-*")) < 5000 * 30
