@@ -57,3 +57,17 @@ def test_published_text_is_compressed(spark, tmp_path):
     publish_batch(rows, topic, 0)
     assert sorted(json.loads(r.value)["id"] for r in read_published(spark, topic).collect()) == list(range(5000))
     assert sum(os.path.getsize(f) for f in glob.glob(f"{topic.folder}/batch=0/part-*")) < 5000 * 30
+
+
+def test_bounded_distance_parses_poses_once(spark, landing, tmp_path):
+    lay, seen = Layout(str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(poses):
+        seen.add(1)
+        return poses
+
+    messages = spark.readStream.schema(SENSOR_MESSAGE).parquet(landing).withColumn("odomData", counted("odomData"))
+    run_to_end(trajectory.start_bounded_distance(messages, lay.store("b"), lay.store("d"), lay.checkpoint("d"), 60, lay.topic("d")))
+    assert [r.distance for r in trajectory.current_distance(spark, lay.store("d")).collect()] == [199.0]
+    assert seen.value <= 2 * 200  # once for the poses, and perhaps once to see whether there are any

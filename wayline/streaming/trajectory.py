@@ -72,9 +72,9 @@ def start_exact_distance(stream: DataFrame, store: str, changelog: str, checkpoi
 
 def _emit(changes: DataFrame, changelog: str, topic: Topic | None, batch_id: int) -> None:
     """Write a trigger's new distances to the changelog, and publish them from there."""
-    write_batch(changes, changelog, batch_id)
+    kept = write_batch(changes, changelog, batch_id)
     if topic is not None:
-        publish_batch(distance_messages(changes.sparkSession.read.parquet(f"{changelog}/{BATCH}={batch_id}")), topic, batch_id)
+        publish_batch(distance_messages(kept), topic, batch_id)
 
 
 def start_arrival_distance(stream: DataFrame, state: str, changelog: str, checkpoint: str,
@@ -133,7 +133,8 @@ def start_bounded_distance(stream: DataFrame, state: str, changelog: str, checkp
 
     def handle(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new = kept_poses(df, POSE_KEEP).select("senderName", "timestampKafkaIn", *key_cols)
+        parsed = kept_poses(df, POSE_KEEP).select("senderName", "timestampKafkaIn", *key_cols).persist()
+        new = parsed
         folded = _previous_version(spark, f"{state}/folded", batch_id)
         opened = _previous_version(spark, f"{state}/open", batch_id)
         key = F.struct(*[F.col(c) for c in key_cols])
@@ -171,7 +172,7 @@ def start_bounded_distance(stream: DataFrame, state: str, changelog: str, checkp
                                  last_key.alias("lastKey"), "mark", "latest").persist()
         new_folded.write.mode("overwrite").parquet(f"{state}/folded/version={batch_id}")
         still_open.write.mode("overwrite").parquet(f"{state}/open/version={batch_id}")
-        tail = step_lengths(still_open, ["senderName"], DEVICE_ORDER, with_ends=True).select(
+        tail = step_lengths(spark.read.schema(still_open.schema).parquet(f"{state}/open/version={batch_id}"), ["senderName"], DEVICE_ORDER, with_ends=True).select(
             "senderName", F.col("distance").alias("_openLen"), F.col("first").alias("_openFirst"))
         out = new_folded.join(tail, on="senderName", how="left")
         bridge = distance_3d(F.col("last.x"), F.col("last.y"), F.col("last.z"),
@@ -180,11 +181,10 @@ def start_bounded_distance(stream: DataFrame, state: str, changelog: str, checkp
                    .select("senderName", F.col("latest").alias("timestamp"),
                            (F.col("total") + F.coalesce(bridge, F.lit(0.0))
                             + F.coalesce("_openLen", F.lit(0.0))).alias("distance")))
-        write_batch(changes, changelog, batch_id)
-        if topic is not None:
-            publish_batch(distance_messages(changes), topic, batch_id)
+        _emit(changes, changelog, topic, batch_id)
         new_folded.unpersist()
         marks.unpersist()
+        parsed.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batches(handle))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
