@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from wayline.llm import licenses
 from wayline.llm.decontamination import mark_benchmark_words
 from wayline.llm.encoding import Encoder
 from wayline.llm.licenses import scan_licenses
@@ -237,6 +238,15 @@ def test_notices_are_named_with_version_and_variant(spark, notice, license):
     assert found.where("doc_id = 0").first().license == license
 
 
+def test_only_lines_that_can_be_notices_are_counted_by_word(spark, monkeypatch):
+    counted = {}
+    monkeypatch.setattr(licenses, "written", lambda table, name: counted.update({name: table.select("doc_id").distinct().collect()}) or table)
+    prose = "they watched the eclipse from a quiet mountain village late last winter"
+    files = [(0, "a/f", "Released under the MIT License."), (1, "b/f", prose), *((i, f"b/{i}", "some other text") for i in range(2, 30)), (30, "c", None)]
+    found = scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).where("license is not null").collect()
+    assert [(r.doc_id, r.license) for r in found] == [(0, "MIT")] and counted["notice-terms"] == [(0,)]
+
+
 def sound_texts(n, seed=1):
     rng = random.Random(seed)
     words = ["the", "river", "stone", "under", "morning", "light", "over", "garden", "winter", "walks", "slowly", "through"]

@@ -75,6 +75,20 @@ def template_weights(files: DataFrame, templates: dict[str, list[str]]) -> DataF
             .select("license", "notice", "term", "tf", idf.alias("idf"), (F.log(F.col("files") + 1) + 1).alias("unknown_idf")))
 
 
+def _can_match(terms: Column, idf: Column, unknown: float, least: float) -> Column:
+    """Whether the templates' words have enough of a line's weight for a cosine of ``least`` with any template."""
+    def add(sums: Column, term: Column) -> Column:
+        n = F.when(term == sums["term"], sums["n"] + 1).otherwise(1)
+        weight = F.try_element_at(idf, term)
+        square = lambda w: (2 * n - 1) * w * w  # n squared, less the square of n - 1
+        return F.struct(term.alias("term"), n.alias("n"), (sums["known"] + F.coalesce(square(weight), F.lit(0.0))).alias("known"),
+                        (sums["all"] + square(F.coalesce(weight, F.lit(unknown)))).alias("all"))
+
+    none = F.struct(F.lit("").alias("term"), F.lit(0).alias("n"), F.lit(0.0).alias("known"), F.lit(0.0).alias("all"))
+    # a little less than asked, as similarities are rounded
+    return F.aggregate(F.sort_array(terms), none, add, lambda sums: sums["known"] >= (least - 1e-5) * abs(least - 1e-5) * sums["all"])
+
+
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.6) -> DataFrame:
     """doc_id, path, license, similarity, and the directory it is inherited from (null: the file's own notice).
 
@@ -106,10 +120,11 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     lines = files.select("doc_id", "path", F.posexplode(pairs).alias("at", "pair")).where(F.lower("pair.words").rlike(_any_word(telling)))
     lines = lines.select("doc_id", "path", "at", F.posexplode(F.array("pair.words", F.concat_ws(" ", "pair.words", "pair.next"))).alias("joined", "words"))
     lines = lines.select("doc_id", "path", (2 * F.col("at") + F.col("joined")).alias("line"), _terms(F.col("words")).alias("terms"))
+    known = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
+    lines = lines.where(_can_match(F.col("terms"), known, unknown, least))
     counted = lines.select(*line, F.explode("terms").alias("term")).groupBy(*line, "term").agg(F.count("*").alias("n"))
     counted = written(counted, "notice-terms")
 
-    known = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
     share = lambda k, w, t: F.struct(F.lit(license_of[k]).alias("license"), F.lit(k).alias("notice"), F.lit(w / norm[k]).alias("share"),
                                      F.lit(t in VARIANTS).alias("variant"), F.lit(variants[k]).alias("variants"))
     parts_of = {t: F.array(*(share(k, w, t) for (k, u), w in weights.items() if u == t)) for t in idf}
@@ -124,7 +139,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
         "m.doc_id", "m.path", "license", F.round(F.col("product") / F.col("length"), 6).alias("similarity")).where(F.col("similarity") >= least)
     # of equally similar templates the first by name
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "license", "similarity"))
-    own = scores.groupBy("doc_id", "path").agg(best.alias("best"))
+    own = written(scores.groupBy("doc_id", "path").agg(best.alias("best")), "own-notices")  # mostly small, which Spark knows of a table
 
     parts = F.split("path", "/")
     directory = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 1), "/")
