@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from wayline.llm import phrases
+from wayline.llm.blocks import each_block
 from wayline.llm.phrases import best_phrases, count_pairs, mine_phrases
 
 SCHEMA = "doc_id long, text string, lang string, n long, word string"
@@ -65,3 +66,13 @@ def test_well_filled_tiles_and_sorted_pairs_count_alike(monkeypatch):
         assert (keys[place] == (left << 32 | right)).all() and n.sum() == len(left) and len(set(keys.tolist())) == len(keys)
         results.append(dict(zip(keys.tolist(), n.tolist())))
     assert results[0] == results[1]
+
+
+def test_windows_of_very_frequent_words_are_spread_and_summed(spark, rows, monkeypatch):
+    parts = []
+    monkeypatch.setattr(phrases, "CROWDED", 200)
+    monkeypatch.setattr(phrases, "each_block", lambda *args: parts.append(each_block(*args)) or parts[0])
+    found = best_phrases(mine_phrases(spark.createDataFrame(rows, SCHEMA).repartition(5), min_count=8), 50)
+    assert sorted(map(tuple, found.collect())) == counted_by_hand(rows, 8, 50)
+    dealt = parts[0].select("part").distinct().toArrow().column("part").to_numpy()
+    assert (dealt >= phrases.PARTS).sum() > 100 and (dealt < phrases.PARTS).sum() > 100
